@@ -41,18 +41,6 @@ def usable_rows(songs: DataFrame) -> DataFrame:
     )
 
 
-def text_status(text_col: str, filtered_col: str) -> F.Column:
-    """invalid (null text), blank (nothing visible), no_tokens (no kept
-    token, hence no stem) or ok."""
-    text = F.col(text_col)
-    return (
-        F.when(text.isNull(), "invalid")
-        .when(~T.has_visible_text(text), "blank")
-        .when(F.size(filtered_col) == 0, "no_tokens")
-        .otherwise("ok")
-    )
-
-
 # ---- DuckDB fragments -------------------------------------------------------
 
 WS = r"[ \t\n\x0B\f\r]"

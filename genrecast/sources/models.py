@@ -117,3 +117,59 @@ def load_model(spark: SparkSession, path: str) -> GenreModel:
     if len(names) != 1:
         raise ValueError(f"{path}: expected one model, found {len(names)}")
     return load_model_from_tables(models, spark.read.parquet(f"{base}/weights"), names[0])
+
+
+def expected_weights(layers: F.Column) -> F.Column:
+    """Weights and biases implied by a layer-size array column."""
+    pairs = F.arrays_zip(
+        F.slice(layers, 1, F.size(layers) - 1).alias("a"), F.slice(layers, 2, F.size(layers) - 1).alias("b")
+    )
+    per_layer = F.transform(pairs, lambda x: x["a"].cast("bigint") * x["b"] + x["b"])
+    return F.aggregate(per_layer, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+
+
+def check_models(models: DataFrame, weights: DataFrame) -> DataFrame:
+    """Completeness and consistency of every model found in either table.
+
+    Weights are first counted per (model, position) and then per model, so
+    the work is two partial aggregations whatever the size of one model.
+    """
+    m = models.select(
+        "model_id",
+        expected_weights(F.col("layers")).alias("expected"),
+        (
+            (F.element_at("layers", 1) == F.col("num_features"))
+            & (F.element_at("layers", -1) == F.size("labels"))
+        ).alias("shape_ok"),
+    )
+    bad = F.col("weight").isNull() | F.isnan("weight") | (F.abs("weight") == float("inf"))
+    per_pos = weights.groupBy("model_id", "pos").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(bad.cast("int")).alias("bad")
+    )
+    placed = per_pos.join(m.select("model_id", "expected"), "model_id", "left")
+    in_range = (F.col("pos") >= 0) & (F.col("pos") < F.col("expected"))
+    w = placed.groupBy("model_id").agg(
+        F.sum("n").alias("present"),
+        F.sum((F.col("n") > 1).cast("int")).alias("repeated"),
+        F.sum("bad").alias("bad"),
+        F.sum(in_range.cast("int")).alias("in_range"),
+        F.sum(F.when(~in_range, F.col("n")).otherwise(0)).alias("out_rows"),
+    )
+    both = m.withColumn("in_models", F.lit(True)).join(w, "model_id", "full")
+    missing = F.col("expected") - F.coalesce("in_range", F.lit(0))
+    extra = F.when(F.col("expected").isNotNull(), F.coalesce("out_rows", F.lit(0)))
+    repeated = F.coalesce("repeated", F.lit(0))
+    ok = F.coalesce(
+        F.col("in_models") & (missing == 0) & (extra == 0) & (repeated == 0) & F.col("shape_ok")
+        & (F.coalesce("bad", F.lit(0)) == 0),
+        F.lit(False),
+    )
+    return both.select(
+        "model_id",
+        F.col("expected").cast("bigint"),
+        F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
+        missing.cast("bigint").alias("missing"),
+        extra.cast("bigint").alias("extra"),
+        repeated.cast("bigint").alias("repeated"),
+        ok.alias("ok"),
+    )
