@@ -87,7 +87,8 @@ def _layer_views(layers, weights):
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-z))
+    with np.errstate(over="ignore"):
+        return 1.0 / (1.0 + np.exp(-z))
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
