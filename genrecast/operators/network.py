@@ -96,13 +96,28 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _dense(a: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ w + b`` summed input by input in a fixed order, so a row's
+    result never depends on which other rows share its batch."""
+    out = np.empty((a.shape[0], w.shape[1]), dtype=np.float64)
+    step = max(1, (_CHUNK_BYTES // 8) // max(1, w.size))
+    for lo in range(0, a.shape[0], step):
+        part = a[lo : lo + step]
+        out[lo : lo + step] = np.add.reduce(part[:, :, None] * w[None, :, :], axis=1) + b
+    return out
+
+
 def forward_sparse(offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, layers, weights) -> np.ndarray:
-    """Class probabilities of sparse rows given as CSR ``offsets``/``idx``/``val``."""
+    """Class probabilities of sparse rows given as CSR ``offsets``/``idx``/``val``.
+
+    The first layer gathers only the weight rows of present buckets and sums
+    them per row; later layers are small and dense.
+    """
     views = _layer_views(layers, weights)
     w0, b0 = views[0]
     n_rows = len(offsets) - 1
     n_hidden = w0.shape[1]
-    z = np.empty((n_rows, n_hidden), dtype=np.float64)
+    z = np.zeros((n_rows, n_hidden), dtype=np.float64)
     max_nnz = max(1, _CHUNK_BYTES // (8 * n_hidden))
     start = 0
     while start < n_rows:
@@ -113,15 +128,12 @@ def forward_sparse(offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, layers
         gathered = w0[idx[lo:hi]] * val[lo:hi, None]
         seg = offsets[start:stop] - lo
         nonempty = offsets[start + 1 : stop + 1] > offsets[start:stop]
-        block = np.zeros((stop - start, n_hidden), dtype=np.float64)
         if nonempty.any():
-            block[nonempty] = np.add.reduceat(gathered, seg[nonempty], axis=0)
-        z[start:stop] = block
+            z[start:stop][nonempty] = np.add.reduceat(gathered, seg[nonempty], axis=0)
         start = stop
     a = z + b0
     for w, b in views[1:]:
-        a = _sigmoid(a)
-        a = a @ w + b
+        a = _dense(_sigmoid(a), w, b)
     return _softmax(a)
 
 
