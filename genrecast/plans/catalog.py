@@ -19,7 +19,7 @@ from genrecast.operators import ids, scoring, tokens
 from genrecast.operators.network import GenreModel, score_features
 from genrecast.plans.common import SMALL_MODEL, table
 from genrecast.plans.models import saved_model
-from genrecast.session import work_dir
+from genrecast.session import new_version, work_dir
 from genrecast.sources import responses
 
 PASSAGE_SIZE = 4
@@ -144,14 +144,15 @@ def score_catalog_tracks(
     spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL, out_dir: str | None = None
 ) -> DataFrame:
     """Batch entry point: score every catalogue track with a saved model and
-    write one JSON response per track, replacing earlier output.
+    write one JSON response per track. Each run writes a new version folder
+    under ``out_dir`` that supersedes the earlier ones.
 
     Returns the written responses read back.
     """
     model = saved_model(spark, tables_dir, name)
-    out_dir = out_dir or work_dir(spark, "catalog-scores")
-    catalog_scores(spark, tables_dir, model).write.mode("overwrite").json(out_dir)
-    return spark.read.schema(SCORE_COLUMNS).json(out_dir)
+    version = new_version(out_dir or work_dir(spark, "catalog-scores"))
+    catalog_scores(spark, tables_dir, model).write.mode("errorifexists").json(version)
+    return spark.read.schema(SCORE_COLUMNS).json(version)
 
 
 def catalog_top_class_counts(spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL) -> DataFrame:
@@ -170,5 +171,5 @@ def write_responses_json(
     model = saved_model(spark, tables_dir, name)
     out_dir = out_dir or work_dir(spark, "responses")
     ok = catalog_scores(spark, tables_dir, model).where(F.col("status") == "ok")
-    responses.write_responses_json(ok, "track_id", model.labels, out_dir)
-    return responses.read_responses_json(spark, out_dir, model.labels)
+    version = responses.write_responses_json(ok, "track_id", model.labels, out_dir)
+    return responses.read_responses_json(spark, version, model.labels)

@@ -59,3 +59,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's outputs under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/genrecast/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def new_version(path: str) -> str:
+    """A new, sortable sub-folder of ``path`` for one run's output.
+
+    Outputs are never written over: each run adds a version and readers take
+    the newest, so nothing a caller points at is ever deleted.
+    """
+    import datetime as _dt
+
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrecast.operators.network import GenreModel, weight_count
+from genrecast.session import new_version
 
 MODEL_COLUMNS = "model_id bigint, name string, layers array<int>, num_features int, labels array<string>, block_size int, max_iter int, seed bigint, saved_at timestamp"
 
@@ -100,23 +101,33 @@ def model_tables(spark: SparkSession, model: GenreModel) -> tuple[DataFrame, Dat
     return meta, weights
 
 
-def save_model(spark: SparkSession, model: GenreModel, path: str) -> None:
-    """Save a model folder, replacing what is there. Errors propagate: a
-    failed save fails the job."""
+def save_model(spark: SparkSession, model: GenreModel, path: str) -> str:
+    """Save the model as a new version under ``path``; return its folder.
+
+    The newest version is what :func:`load_model` reads, so saving again
+    replaces the model without deleting earlier versions. Errors propagate:
+    a failed save fails the job.
+    """
     meta, weights = model_tables(spark, model)
-    base = path.rstrip("/")
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{base}/models")
-    weights.write.mode("overwrite").parquet(f"{base}/weights")
+    version = new_version(path)
+    meta.coalesce(1).write.mode("errorifexists").parquet(f"{version}/models")
+    weights.write.mode("errorifexists").parquet(f"{version}/weights")
+    return version
 
 
 def load_model(spark: SparkSession, path: str) -> GenreModel:
-    """Load a model folder written by :func:`save_model`."""
+    """Load the newest model version saved under ``path``."""
     base = path.rstrip("/")
-    models = spark.read.parquet(f"{base}/models")
-    names = [r["name"] for r in models.select("name").limit(2).collect()]
-    if len(names) != 1:
-        raise ValueError(f"{path}: expected one model, found {len(names)}")
-    return load_model_from_tables(models, spark.read.parquet(f"{base}/weights"), names[0])
+    versions = spark.read.parquet(f"{base}/*/models").select(
+        "name", "saved_at", F.col("_metadata.file_path").alias("file")
+    )
+    latest = versions.orderBy(F.desc("saved_at"), F.desc("file")).limit(1).collect()
+    if not latest:
+        raise ValueError(f"{path}: no saved model")
+    folder = latest[0]["file"].rsplit("/models/", 1)[0]
+    return load_model_from_tables(
+        spark.read.parquet(f"{folder}/models"), spark.read.parquet(f"{folder}/weights"), latest[0]["name"]
+    )
 
 
 def expected_weights(layers: F.Column) -> F.Column:

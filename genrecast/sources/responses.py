@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genrecast.session import new_version
+
 
 def response_json(id_col: str, labels, probability_col: str = "probability") -> F.Column:
     """The response object of a row as JSON text."""
@@ -14,9 +16,12 @@ def response_json(id_col: str, labels, probability_col: str = "probability") ->
     return F.to_json(F.struct(*fields))
 
 
-def write_responses_json(df: DataFrame, id_col: str, labels, path: str, probability_col: str = "probability") -> None:
-    """Write a JSON-lines folder, replacing earlier output."""
-    df.select(response_json(id_col, labels, probability_col).alias("value")).write.mode("overwrite").text(path)
+def write_responses_json(df: DataFrame, id_col: str, labels, path: str, probability_col: str = "probability") -> str:
+    """Write a JSON-lines folder as a new version under ``path`` (a rerun
+    supersedes earlier output without deleting it); return the folder."""
+    version = new_version(path)
+    df.select(response_json(id_col, labels, probability_col).alias("value")).write.mode("errorifexists").text(version)
+    return version
 
 
 def read_responses_json(spark: SparkSession, path: str, labels) -> DataFrame:
