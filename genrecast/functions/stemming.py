@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from genrecast.functions.porter2 import stem
 
@@ -78,3 +78,24 @@ def _stem_word_udf(words: pa.Array) -> pa.Array:
 def stem_word(c: Column | str) -> Column:
     """Porter2 stem of a single-token string column (null stays null)."""
     return _stem_word_udf(F.col(c) if isinstance(c, str) else c)
+
+
+def with_stems(df: DataFrame, tokens_col: str, out_col: str = "stems") -> DataFrame:
+    """Add ``out_col``, the stems of the ``array<string>`` column ``tokens_col``.
+
+    Runs as ``mapInArrow``: a plan node that filters cannot be pushed
+    through, so the columns below it (the whole text chain) are computed
+    once, and filters written after it apply to the stored stems instead of
+    re-running the stemmer. Keep the frame narrow: every column crosses to
+    Python and back.
+    """
+    position = df.columns.index(tokens_col)
+    schema = StructType(df.schema.fields + [StructField(out_col, ArrayType(StringType()))])
+    names = df.columns + [out_col]
+
+    def stem_batches(batches):
+        for batch in batches:
+            stems = stem_list_array(batch.column(position))
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [stems], names=names)
+
+    return df.mapInArrow(stem_batches, schema)

@@ -71,30 +71,45 @@ def clean_text(c: Column | str) -> Column:
     return F.regexp_replace(kept, ASCII_SPACE_CLASS + "{2,}", " ")
 
 
+# Stands in for the token list of whitespace-only text while splitting.
+# Cleaning deletes control characters, so it never collides with a token.
+_NO_TOKENS = "\u0001"
+
+
+def _split_words(c: Column | str) -> Column:
+    """Lower-case, then split at each ASCII whitespace character with Java's
+    rule for trailing empty pieces; whitespace-only text yields the marker.
+
+    The input is referenced once, so the cleaning chain below it is
+    evaluated once even where Spark interprets instead of generating code.
+    """
+    low = F.lower(_col(c))
+    marked = F.regexp_replace(low, "^" + ASCII_SPACE_CLASS + r"+\z", _NO_TOKENS)
+    stripped = F.regexp_replace(marked, ASCII_SPACE_CLASS + r"+\z", "")
+    return F.split(stripped, ASCII_SPACE_CLASS)
+
+
 def tokenize(c: Column | str) -> Column:
-    """Lower-case and split at every ASCII whitespace character.
+    """Lower-case cleaned text and split it at every ASCII whitespace character.
 
     Empty pieces are kept except at the end: ``""`` gives ``[""]``, ``" "``
     gives ``[]`` and ``" love "`` gives ``["", "love"]``.
     """
-    text = F.lower(_col(c))
-    stripped = F.regexp_replace(text, ASCII_SPACE_CLASS + r"+\z", "")
-    return (
-        F.when(text.isNull(), F.lit(None))
-        .when((stripped == "") & (text != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, ASCII_SPACE_CLASS))
-    )
+    return F.array_remove(_split_words(c), _NO_TOKENS)
 
 
 def remove_stop_words(c: Column | str, stop_words: list[str] | tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:
     """Drop stop words, comparing case-insensitively; order and repeats stay.
 
-    The empty token is not a stop word. Null gives null.
+    The empty token is not a stop word. Null gives null. The membership test
+    is a hashed set lookup, not a scan of the list.
     """
-    stops = F.array(*[F.lit(w.lower()) for w in stop_words])
-    return F.filter(_col(c), lambda w: ~F.array_contains(stops, F.lower(w)))
+    stops = sorted({w.lower() for w in stop_words})
+    return F.filter(_col(c), lambda w: ~F.lower(w).isin(*stops))
 
 
 def filtered_tokens(c: Column | str, stop_words: list[str] | tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:
-    """Raw text to the kept token list: clean, tokenize, remove stop words."""
-    return remove_stop_words(tokenize(clean_text(c)), stop_words)
+    """Raw text to the kept token list: clean, tokenize, remove stop words,
+    as one pass over the text."""
+    stops = sorted({w.lower() for w in stop_words} | {_NO_TOKENS})
+    return F.filter(_split_words(clean_text(c)), lambda w: ~w.isin(*stops))

@@ -11,20 +11,32 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genrecast.functions.stemming import stem_tokens
+from genrecast.functions.stemming import with_stems as stem_frame
 from genrecast.functions.text import filtered_tokens
 
 DEFAULT_WIDTH = 5000
 
 
-def with_stems(df: DataFrame, text_col: str, out_col: str = "stems", filtered_col: str | None = None) -> DataFrame:
+def with_stems(
+    df: DataFrame,
+    text_col: str,
+    out_col: str = "stems",
+    filtered_col: str | None = None,
+    keep_text: bool = False,
+) -> DataFrame:
     """Add the Porter2 stems of the kept tokens of ``text_col``.
 
-    With ``filtered_col`` the kept (unstemmed) token list is added as well.
+    The text chain runs once, below the stemming step; filters written after
+    this call never re-run it. The raw text is dropped unless ``keep_text``
+    (it would otherwise cross to Python and back for nothing). With
+    ``filtered_col`` the kept, unstemmed token list is kept as well.
     """
-    if filtered_col is None:
-        return df.withColumn(out_col, stem_tokens(filtered_tokens(text_col)))
-    return df.withColumn(filtered_col, filtered_tokens(text_col)).withColumn(out_col, stem_tokens(filtered_col))
+    kept = filtered_col or "__filtered"
+    out = df.withColumn(kept, filtered_tokens(text_col))
+    if not keep_text:
+        out = out.drop(text_col)
+    out = stem_frame(out, kept, out_col)
+    return out if filtered_col else out.drop(kept)
 
 
 def hash_term_counts(

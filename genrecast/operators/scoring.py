@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
-from genrecast.functions.stemming import stem_tokens
+from genrecast.functions.stemming import with_stems
 from genrecast.operators.features import hash_term_counts
 from genrecast.operators.network import GenreModel, argmax_index, percent_text, score_features
 
@@ -28,18 +28,22 @@ def text_status(text_col: str, filtered_col: str) -> Column:
 
 
 def score_text(df: DataFrame, text_col: str, model: GenreModel, status_col: str = "status") -> DataFrame:
-    """Add ``status``, ``probability`` and ``prediction`` for raw text.
+    """Replace the text column by ``status``, ``probability`` and
+    ``prediction``.
 
     Only rows with status ok are stemmed and scored; the others get null
-    probability and prediction.
+    probability and prediction. The text chain runs once (see
+    :func:`genrecast.functions.stemming.with_stems`), so filtering the result
+    on status or label is cheap.
     """
     out = df.withColumn("__filtered", T.filtered_tokens(text_col)).withColumn(
         status_col, text_status(text_col, "__filtered")
     )
-    out = out.withColumn("__stems", stem_tokens(F.when(F.col(status_col) == "ok", F.col("__filtered"))))
+    out = out.withColumn("__to_stem", F.when(F.col(status_col) == "ok", F.col("__filtered"))).drop("__filtered")
+    out = with_stems(out.drop(text_col), "__to_stem", "__stems")
     out = hash_term_counts(out, "__stems", model.num_features, "__idx", "__val")
     out = score_features(out, model, "__idx", "__val")
-    return out.drop("__filtered", "__stems", "__idx", "__val")
+    return out.drop("__to_stem", "__stems", "__idx", "__val")
 
 
 def with_top_class(df: DataFrame, model: GenreModel, probability_col: str = "probability") -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
-from genrecast.functions.stemming import stem_tokens
 from genrecast.operators import features as FE
 from genrecast.operators import ids, scoring, tokens
 from genrecast.operators.network import GenreModel, score_features
@@ -74,7 +73,7 @@ def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _line_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = numbered_lines(spark, tables_dir).withColumn("stems", stem_tokens(T.filtered_tokens("text")))
+    lines = FE.with_stems(numbered_lines(spark, tables_dir), "text")
     return lines.withColumn("sentence", tokens.sentence_of("stems"))
 
 
@@ -119,10 +118,9 @@ def score_line_passages(spark: SparkSession, tables_dir: str, name: str = SMALL_
 
 def featurize_catalog_tracks(spark: SparkSession, tables_dir: str, width: int = CATALOG_WIDTH) -> DataFrame:
     """Sparse term counts of each track's assembled lyrics."""
-    texts = track_text(spark, tables_dir).where(F.col("text").isNotNull())
-    texts = texts.withColumn("filtered", T.filtered_tokens("text")).where(F.size("filtered") > 0)
-    texts = texts.withColumn("stems", stem_tokens("filtered"))
-    return FE.hash_term_counts(texts, "stems", width).select("track_id", "indices", "values")
+    texts = track_text(spark, tables_dir).where(F.col("text").isNotNull()).select("track_id", "text")
+    stems = FE.with_stems(texts, "text").where(F.size("stems") > 0)
+    return FE.hash_term_counts(stems, "stems", width).select("track_id", "indices", "values")
 
 
 def catalog_scores(spark: SparkSession, tables_dir: str, model: GenreModel) -> DataFrame:

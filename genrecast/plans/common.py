@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
-from genrecast.functions.stemming import stem_tokens
+from genrecast.functions.stemming import with_stems as stem_frame
 from genrecast.vocabulary import ENGLISH_STOP_WORDS, GENRES
 
 SMALL_MODEL = "genre_mlp_small"
@@ -29,16 +29,14 @@ def labelled_tokens(songs: DataFrame) -> DataFrame:
 
 
 def usable_rows(songs: DataFrame) -> DataFrame:
-    """Rows training can use: labelled, with text and at least one token.
+    """Rows training can use: labelled, with text and at least one token
+    (stems are empty exactly when the kept token list is).
 
-    Decided before stemming, since stems are empty exactly when the kept
-    token list is, so the stemmer never sees rows that are thrown away.
+    The token-count condition is applied after the stemming step, so the
+    text chain is not evaluated a second time inside the filter.
     """
-    return (
-        labelled_tokens(songs)
-        .where((F.col("label") != -1) & F.col("lyrics").isNotNull() & (F.size("filtered") > 0))
-        .withColumn("stems", stem_tokens("filtered"))
-    )
+    labelled = labelled_tokens(songs).where((F.col("label") != -1) & F.col("lyrics").isNotNull())
+    return stem_frame(labelled, "filtered", "stems").where(F.size("filtered") > 0)
 
 
 # ---- DuckDB fragments -------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
-from genrecast.functions.stemming import stem_tokens, stem_word
+from genrecast.functions.stemming import stem_word, with_stems
 from genrecast.operators import features as FE
 from genrecast.operators import ids, split, tokens
 from genrecast.plans.common import (
@@ -144,7 +144,7 @@ REMOVE_STOP_WORDS_SQL = f"SELECT song_id, {sql_filtered('lyrics')} AS filtered F
 
 def stem_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Porter2 stems of every kept token, per corpus row."""
-    return _songs(spark, tables_dir).select("song_id", stem_tokens(T.filtered_tokens("lyrics")).alias("stems"))
+    return FE.with_stems(_songs(spark, tables_dir).select("song_id", "lyrics"), "lyrics")
 
 
 def stem_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,8 +163,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _songs(spark, tables_dir).select("song_id", "lyrics")
     df = df.withColumn("words", T.tokenize(T.clean_text("lyrics"))).withColumn(
         "filtered", T.remove_stop_words("words")
-    )
-    df = df.withColumn("stems", stem_tokens("filtered"))
+    ).drop("lyrics")
+    df = with_stems(df, "filtered", "stems")
     return df.select(
         "song_id",
         F.size("words").alias("n_words"),
@@ -199,10 +199,9 @@ NUMBER_ROWS_SQL = "SELECT song_id, row_number() OVER (ORDER BY song_id) AS row_n
 
 
 def _featurized(spark: SparkSession, tables_dir: str, width: int) -> DataFrame:
-    df = labelled_tokens(_songs(spark, tables_dir).select("song_id", "genre", "lyrics"))
-    df = df.where(F.col("lyrics").isNotNull() & (F.size("filtered") > 0))
-    df = df.withColumn("stems", stem_tokens("filtered"))
-    return FE.hash_term_counts(df, "stems", width)
+    df = _songs(spark, tables_dir).select("song_id", "genre", "lyrics").where(F.col("lyrics").isNotNull())
+    df = FE.with_stems(df.withColumn("label", T.encode_labels("genre")).drop("genre"), "lyrics")
+    return FE.hash_term_counts(df.where(F.size("stems") > 0), "stems", width)
 
 
 def featurize(spark: SparkSession, tables_dir: str, width: int = FE.DEFAULT_WIDTH) -> DataFrame:
@@ -222,7 +221,7 @@ def hash_term_counts(spark: SparkSession, tables_dir: str, width: int = FE.DEFAU
 
 def hash_bucket_load(spark: SparkSession, tables_dir: str, width: int = FE.DEFAULT_WIDTH) -> DataFrame:
     """Distinct stems and occurrences per hash bucket of the vocabulary."""
-    stems = _songs(spark, tables_dir).select(F.explode(stem_tokens(T.filtered_tokens("lyrics"))).alias("stem"))
+    stems = FE.with_stems(_songs(spark, tables_dir).select("lyrics"), "lyrics").select(F.explode("stems").alias("stem"))
     per_stem = stems.groupBy("stem").agg(F.count(F.lit(1)).alias("n"))
     bucketed = FE.bucket_of(per_stem, "stem", width)
     return bucketed.groupBy("bucket").agg(
@@ -257,6 +256,6 @@ def random_split(spark: SparkSession, tables_dir: str, seed: int = 1234) -> Data
 
 def usable_features(spark: SparkSession, tables_dir: str, width: int = FE.DEFAULT_WIDTH) -> DataFrame:
     """Usable rows with stems, term counts, the ML vector and the keyed side."""
-    df = usable_rows(_songs(spark, tables_dir).select("song_id", "genre", "lyrics"))
-    df = FE.hash_term_counts(df, "stems", width, vector_col="features")
-    return split.keyed_split(df, "lyrics", 0.8, 1234)
+    songs = split.keyed_split(_songs(spark, tables_dir).select("song_id", "genre", "lyrics"), "lyrics", 0.8, 1234)
+    df = usable_rows(songs)
+    return FE.hash_term_counts(df, "stems", width, vector_col="features")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
-from genrecast.functions.stemming import stem_tokens
+from genrecast.functions.stemming import with_stems
 from genrecast.operators import features as FE
 from genrecast.operators import scoring, split
 from genrecast.operators.training import train_genre_model
@@ -46,7 +46,7 @@ def _fit(train: DataFrame, name: str = "genre_mlp"):
 
 
 def _keyed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cols = ["song_id", "label", "lyrics", "indices", "values", "features", "side"]
+    cols = ["song_id", "label", "indices", "values", "features", "side"]
     return materialize(usable_features(spark, tables_dir, WIDTH).select(*cols))
 
 
@@ -133,12 +133,14 @@ def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str |
         .when(F.size("filtered") == 0, "no_tokens")
         .otherwise("used")
     )
-    prepared = prepared.withColumn("reason", reason)
-    counts = {r["reason"]: r["n"] for r in prepared.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    usable = prepared.where(F.col("reason") == "used").withColumn("stems", stem_tokens("filtered"))
-    usable = FE.hash_term_counts(usable, "stems", WIDTH, vector_col="features")
+    prepared = prepared.withColumn("reason", reason).select("song_id", "label", "reason", "filtered")
+    # One pass over the text: stem every row once, keep the result, and take
+    # both the per-reason counts and the usable rows from it.
+    stemmed = materialize(with_stems(prepared, "filtered"))
+    counts = {r["reason"]: r["n"] for r in stemmed.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    usable = FE.hash_term_counts(stemmed.where(F.col("reason") == "used"), "stems", WIDTH, vector_col="features")
     feats = materialize(usable.select("song_id", "label", "indices", "values", "features"))
+    stemmed.unpersist()
     try:
         sided = materialize(split.random_split(feats, (0.8, 0.2), SEED))
         try:

@@ -50,12 +50,13 @@ def test_scores_match_spark_ml(spark, sf001):
     model = store.load_model_from_dir(spark, sf001, "genre_mlp_small")
     songs = spark.read.parquet(f"{sf001}/songs.parquet").where(F.col("lyrics").isNotNull())
     feats = FE.featurize(songs, "lyrics", model.num_features, vector_col="features").where(F.size("stems") > 0)
-    ours = score_features(feats, model).select("song_id", "lyrics", "probability")
+    ours = score_features(feats, model).select("song_id", "probability")
     mlp = MultilayerPerceptronClassifier(
         layers=list(model.layers), initialWeights=Vectors.dense(model.weights), maxIter=0
     ).fit(feats.select("features", F.lit(0.0).alias("label")))
-    theirs = mlp.transform(feats).select("song_id", "lyrics", vector_to_array("probability").alias("p"))
-    rows = ours.join(theirs, ["song_id", "lyrics"]).collect()
+    theirs = mlp.transform(feats).select("song_id", vector_to_array("probability").alias("p"))
+    # Repeated song ids are copies of the whole row, so they score alike.
+    rows = ours.join(theirs, "song_id").collect()
     assert rows
     assert max(abs(a - b) for r in rows for a, b in zip(r["probability"], r["p"])) < 1e-12
 
