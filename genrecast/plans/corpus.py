@@ -79,6 +79,33 @@ FROM (SELECT genre, {sql_label('genre')} AS label FROM songs) GROUP BY label
 """
 
 
+def artist_key(c: str) -> F.Column:
+    """Artist name folded for grouping: surrounding whitespace trimmed,
+    lower-cased; null stays null."""
+    return F.lower(F.regexp_replace(F.col(c), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", ""))
+
+
+def artist_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs per (artist, encoded genre), artist names folded for case and
+    padding, to see which artists the corpus labels with which genres.
+
+    A prolific artist is folded map-side by the partial count before the
+    shuffle, so it never gathers its raw rows in one task.
+    """
+    songs = _songs(spark, tables_dir).select("artist_name", "genre")
+    keyed = songs.select(artist_key("artist_name").alias("artist"), T.encode_labels("genre").alias("label"))
+    counts = keyed.groupBy("artist", "label").agg(F.count(F.lit(1)).alias("n_songs"))
+    return counts.select("artist", "label", T.label_name("label").alias("genre"), "n_songs")
+
+
+ARTIST_GENRE_COUNTS_SQL = f"""
+SELECT artist, label, {sql_genre_name('label')} AS genre, count(*) AS n_songs
+FROM (SELECT lower(regexp_replace(artist_name, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS artist,
+             {sql_label('genre')} AS label FROM songs)
+GROUP BY artist, label
+"""
+
+
 def corpus_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows training cannot use, with the reason: unlabelled, no_text or
     no_tokens (no kept token, hence no stem)."""

@@ -75,6 +75,23 @@ def holdout_accuracy_given_model(spark: SparkSession, tables_dir: str, name: str
     return scoring.accuracy(scoring.score_text(test.drop("__kept"), "lyrics", model))
 
 
+def model_class_confusion(spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL) -> DataFrame:
+    """How a saved model's predictions spread over the true genres: one row
+    per (label, predicted class) pair that occurs among labelled, scorable
+    corpus rows. The diagonal sums to the correct count of ``accuracy``."""
+    model = saved_model(spark, tables_dir, name)
+    scored = scored_corpus(spark, tables_dir, model).where((F.col("label") != -1) & (F.col("status") == "ok"))
+    pairs = scored.select("label", F.col("prediction").cast("int").alias("predicted"))
+    counts = pairs.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.select(
+        "label",
+        T.label_name("label", model.labels).alias("genre"),
+        "predicted",
+        T.label_name("predicted", model.labels).alias("predicted_genre"),
+        "n_rows",
+    )
+
+
 def check_model_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: expected, present, missing, extra and repeated weight
     positions, and whether the model is complete and consistent."""

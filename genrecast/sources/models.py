@@ -184,3 +184,22 @@ def check_models(models: DataFrame, weights: DataFrame) -> DataFrame:
         repeated.cast("bigint").alias("repeated"),
         ok.alias("ok"),
     )
+
+
+def save_pipeline(pipeline_model, path: str) -> str:
+    """Save a fitted Spark ML ``PipelineModel`` (stages and weights) as a new
+    version under ``path``; return its folder."""
+    version = new_version(path)
+    pipeline_model.write().save(version)
+    return version
+
+
+def load_pipeline(spark: SparkSession, path: str):
+    """Load the newest ``PipelineModel`` version saved under ``path``."""
+    from pyspark.ml import PipelineModel
+
+    meta = spark.read.text(f"{path.rstrip('/')}/*/metadata").select(F.col("_metadata.file_path").alias("file"))
+    newest = meta.agg(F.max("file")).first()[0]
+    if newest is None:
+        raise ValueError(f"{path}: no saved pipeline")
+    return PipelineModel.load(newest.rsplit("/metadata/", 1)[0])

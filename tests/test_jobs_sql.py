@@ -14,6 +14,7 @@ CASES = [
     (corpus.project_corpus, corpus.PROJECT_CORPUS_SQL),
     (corpus.cast_year, corpus.CAST_YEAR_SQL),
     (corpus.encode_labels, corpus.ENCODE_LABELS_SQL),
+    (corpus.artist_genre_counts, corpus.ARTIST_GENRE_COUNTS_SQL),
     (corpus.genre_label_counts, corpus.GENRE_LABEL_COUNTS_SQL),
     (corpus.corpus_quarantine, corpus.CORPUS_QUARANTINE_SQL),
     (corpus.drop_blank_text, corpus.DROP_BLANK_TEXT_SQL),
@@ -49,3 +50,11 @@ def test_job_matches_sql(spark, data_root, tables, job, sql):
     ours = Counter(tuple(_norm(x) for x in r) for r in job(spark, tables_dir).collect())
     theirs = Counter(tuple(_norm(x) for x in r) for r in duck(tables_dir).execute(sql).fetchall())
     assert ours == theirs
+
+
+def test_confusion_agrees_with_accuracy(spark, sf001):
+    confusion = models.model_class_confusion(spark, sf001).collect()
+    acc = models.accuracy(spark, sf001).first()
+    assert sum(r["n_rows"] for r in confusion) == acc["n_rows"]
+    assert sum(r["n_rows"] for r in confusion if r["label"] == r["predicted"]) == acc["n_correct"]
+    assert all(0 <= r["label"] < 8 and 0 <= r["predicted"] < 8 for r in confusion)
