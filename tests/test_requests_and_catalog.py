@@ -34,6 +34,11 @@ def test_request_statuses(spark):
         ('{"lyrics": "trunc', "invalid", None),
         ('"just a string"', "invalid", None),
         ("[1, 2]", "invalid", None),
+        ('{"lyrics": "a"} x', "invalid", None),
+        ('{"lyrics": "a"}{}', "invalid", None),
+        ('{"lyrics": "a"} // note', "invalid", None),
+        ('{"lyrics": "a",}', "invalid", None),
+        ('{"lyrics": "{not} \\"closed\\" [", "x": [1, {"y": 2}]}  \r\n', "ok", '{not} "closed" ['),
         ("", "invalid", None),
         (None, "invalid", None),
     ]
