@@ -2,7 +2,7 @@
 
 Every job takes the folder holding the Parquet tables; it names no folder
 of its own. The SQL fragments restate the column functions in DuckDB's
-dialect; the jobs' reference queries are built from them.
+dialect; the jobs' SQL statements are built from them.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ def _model(layers=(16, 6, 8), seed=3):
     return GenreModel(layers=layers, weights=rng.normal(0, 0.5, weight_count(layers)))
 
 
-def _dense_reference(x: np.ndarray, model: GenreModel) -> np.ndarray:
+def _dense_loop(x: np.ndarray, model: GenreModel) -> np.ndarray:
     a, o = x, 0
     layers = model.layers
     for k, (n_in, n_out) in enumerate(zip(layers[:-1], layers[1:])):
@@ -42,7 +42,7 @@ def test_forward_matches_dense_loop():
     idx = np.array([1, 5, 15])
     val = np.array([2.0, 1.0, 3.0])
     got = forward_sparse(offsets, idx, val, model.layers, model.weights)
-    assert np.allclose(got, _dense_reference(x, model), atol=1e-12)
+    assert np.allclose(got, _dense_loop(x, model), atol=1e-12)
     assert np.allclose(got.sum(1), 1.0)
 
 

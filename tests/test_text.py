@@ -96,6 +96,15 @@ def test_native_tokens_match_spark_ml_stages(spark, sf001):
         ("arsenal", "arsenal"), ("communism", "communism"), ("generate", "generat"), ("inning", "inning"),
         ("outing", "outing"), ("proceed", "proceed"), ("early", "earli"), ("yelling", "yell"),
         ("sayings", "say"), ("abilities", "abil"), ("hopeful", "hope"), ("happiness", "happi"),
+        ("knightly", "knight"), ("controllable", "control"), ("agreement", "agreement"), ("national", "nation"),
+        ("generalization", "general"), ("fluently", "fluentli"), ("dies", "die"), ("tied", "tie"), ("cries", "cri"),
+        ("beautiful", "beauti"), ("loving", "love"), ("dancing", "danc"), ("feelings", "feel"), ("crying", "cri"),
+        ("happily", "happili"), ("baby", "babi"), ("day", "day"), ("eyes", "eye"), ("going", "go"),
+        ("nothing", "noth"), ("everything", "everyth"), ("believe", "believ"), ("remember", "rememb"),
+        ("hopelessness", "hopeless"), ("emotional", "emot"), ("organization", "organ"), ("conditional", "condit"),
+        ("electrical", "electr"), ("sensitivity", "sensit"), ("replacement", "replac"), ("communication", "communic"),
+        ("skating", "skate"), ("skis", "ski"), ("lying", "lie"), ("proceeding", "proceed"), ("herrings", "herring"),
+        ("yellow", "yellow"), ("playing", "play"), ("enjoyed", "enjoy"),
     ],
 )
 def test_porter2(word, expected):
