@@ -87,3 +87,15 @@ def accuracy(predictions: DataFrame, label_col: str = "label", prediction_col: s
         F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
         F.when(F.col("n_rows") > 0, F.coalesce("n_correct", F.lit(0)) / F.col("n_rows")).alias("accuracy"),
     )
+
+
+def predict(model, df: DataFrame, text_col: str | None = None) -> DataFrame:
+    """Add ``probability`` and ``prediction`` to feature rows, or to raw text
+    when ``text_col`` is given (then also ``status``). ``model`` is a
+    :class:`GenreModel` or a fitted Spark ML model, whose own ``transform``
+    is used."""
+    if not isinstance(model, GenreModel):
+        return model.transform(df)
+    if text_col is not None:
+        return score_text(df, text_col, model)
+    return score_features(df, model)

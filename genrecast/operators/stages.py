@@ -166,3 +166,14 @@ def usable_for_fit(df: DataFrame, label_col: str = "label", text_col: str = "lyr
     return df.where((F.col(label_col) >= 0) & (F.size(T.filtered_tokens(text_col)) > 0)).withColumn(
         label_col, F.col(label_col).cast("double")
     )
+
+
+def fit_text_classifier(
+    df: DataFrame, labels=None, text_col: str = "lyrics", label_col: str = "label", **params
+):
+    """Fit features and network as one pipeline on every usable row of
+    ``df`` (known label, at least one token); returns the PipelineModel."""
+    n_classes = len(labels) if labels is not None else 8
+    return genre_pipeline(text_col=text_col, n_classes=n_classes, label_col=label_col, **params).fit(
+        usable_for_fit(df, label_col, text_col)
+    )

@@ -117,15 +117,23 @@ def fit_and_score_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """The training entry point.
+    """The training entry point over the ``songs`` table of ``tables_dir``:
+    see :func:`train_evaluate_save_corpus`."""
+    songs = table(spark, tables_dir, "songs").select("song_id", "genre", "lyrics")
+    return train_evaluate_save_corpus(songs, model_path or work_dir(spark, "trained-model"))
+
 
-    Reads the corpus, counts and sets aside unusable rows, splits the rest
-    at random 80/20 (seed 1234), fits the network on the training side and
-    measures holdout accuracy, refits on every usable row and saves that
-    model to ``model_path`` (replacing it; a failed save fails the job).
-    Returns one row of counts and the accuracy.
+def train_evaluate_save_corpus(corpus: DataFrame, model_path: str, text_col: str = "lyrics", genre_col: str = "genre") -> DataFrame:
+    """Train, evaluate, refit and save from a labelled corpus DataFrame.
+
+    Counts and sets aside unusable rows (unlabelled, no text, no tokens),
+    splits the rest at random 80/20 (seed 1234), fits the network on the
+    training side and measures holdout accuracy, refits on every usable row
+    and saves that model as a new version under ``model_path`` (a failed save
+    fails the job). Returns one row of counts and the accuracy.
     """
-    songs = table(spark, tables_dir, "songs").select("song_id", "genre", "lyrics")
+    spark = corpus.sparkSession
+    songs = corpus.select("song_id", F.col(genre_col).alias("genre"), F.col(text_col).alias("lyrics"))
     prepared = songs.withColumn("label", T.encode_labels("genre")).withColumn("filtered", T.filtered_tokens("lyrics"))
     reason = (
         F.when(F.col("label") == -1, "unlabelled")
@@ -152,7 +160,7 @@ def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str |
         finally:
             sided.unpersist()
         full, _ = _fit(feats, name="genre_mlp")
-        store.save_model(spark, full, model_path or work_dir(spark, "trained-model"))
+        store.save_model(spark, full, model_path)
     finally:
         feats.unpersist()
     n_used = counts.get("used", 0)
