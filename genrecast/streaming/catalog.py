@@ -1,35 +1,49 @@
 """Keep catalogue genre scores current as lyric lines arrive.
 
-Lyric-line files are consumed as a stream; each micro-batch is one run:
-
-1. the run's lines are appended to a line store partitioned by ``bucket``,
-   a hash of the track id, each row tagged with its run. A replayed run
-   appends its lines again, which cannot change any result: a track's text
-   keeps only the latest delivery of each line;
-2. the catalogue tracks that received a line are found (lines of unknown
-   tracks are ignored) together with the buckets they live in;
-3. those tracks' lyrics are assembled from every line delivered so far,
-   reading only the touched buckets, and scored;
-4. the score table, also partitioned by ``bucket``, is rewritten only in the
-   touched buckets: their old rows minus the rescored tracks, plus the new
-   scores (dynamic partition overwrite, which swaps folders at commit);
-5. a progress row records the run and the latest delivery time consumed.
-
-The stream checkpoint records which files each run consumed, so a stopped
-job resumes after the last completed run. Every step recomputes from the
-line store, so replaying a run gives the same table, and the final table
-does not depend on how runs are cut.
+Lyric-line files are consumed as a stream, one micro-batch per run:
+
+1. lines of tracks outside the catalogue are dropped (stream-static semi
+   join with the catalogue);
+2. per track, a keyed state holds the latest delivery of each line (latest
+   ``delivered_at``, ties to the greatest text, null lowest). A run updates
+   only the tracks that received lines and emits their re-assembled lyrics,
+   so no run re-reads earlier lines: the state store (RocksDB on a cluster)
+   serves exactly the touched keys;
+3. the emitted tracks are scored row-locally with the broadcast model;
+4. the score table, partitioned by a hash bucket of the track id, is
+   rewritten only in the buckets of rescored tracks: old rows minus the
+   rescored tracks, plus the new scores (dynamic partition overwrite, which
+   swaps bucket folders at commit);
+5. a progress row per run records the latest delivery time consumed.
+
+The stream checkpoint holds the consumed files and the per-track state, so a
+stopped job resumes after the last completed run; a replayed run recomputes
+the same rows from the same state and merges them again to the same table.
+The final table does not depend on how runs are cut.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
-
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from genrecast.operators import scoring
 from genrecast.operators.network import GenreModel
-from genrecast.plans.catalog import assemble_track_text, score_track_texts
 
 LINE_SCHEMA = StructType([
     StructField("track_id", LongType()),
@@ -39,6 +53,19 @@ LINE_SCHEMA = StructType([
     StructField("delivered_at", TimestampType()),
 ])
 
+_STATE_SCHEMA = StructType([
+    StructField("line_nos", ArrayType(IntegerType())),
+    StructField("delivered", ArrayType(TimestampType())),
+    StructField("has_text", ArrayType(BooleanType())),
+    StructField("texts", ArrayType(StringType())),
+])
+
+_TEXT_SCHEMA = StructType([
+    StructField("track_id", LongType()),
+    StructField("text", StringType()),
+    StructField("consumed_until", TimestampType()),
+])
+
 SCORE_SCHEMA = "track_id bigint, status string, probability array<double>, top_class string, top_probability double, bucket int"
 
 
@@ -46,16 +73,71 @@ def _bucket(num_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("track_id"), F.lit(num_buckets)).cast("int")
 
 
+def _update_track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    new = pd.concat(list(batches), ignore_index=True)
+    fresh = pd.DataFrame({
+        "line_no": new["line_no"].astype("int64"),
+        "delivered_at": pd.to_datetime(new["delivered_at"]),
+        "has_text": new["text"].notna(),
+        "text": new["text"],
+    })
+    if state.exists:
+        line_nos, delivered, has_text, texts = state.get
+        old = pd.DataFrame({
+            "line_no": pd.Series(list(line_nos), dtype="int64"),
+            "delivered_at": pd.to_datetime(pd.Series(list(delivered))),
+            "has_text": pd.Series(list(has_text), dtype=bool),
+            "text": pd.Series(list(texts), dtype=object),
+        })
+        lines = pd.concat([old, fresh], ignore_index=True)
+    else:
+        lines = fresh
+    lines = lines.assign(key=lines["text"].fillna(""))
+    latest = (
+        lines.sort_values(["line_no", "delivered_at", "has_text", "key"], kind="mergesort")
+        .groupby("line_no", sort=True)
+        .tail(1)
+        .sort_values("line_no")
+    )
+    state.update((
+        [int(x) for x in latest["line_no"]],
+        [x.to_pydatetime() for x in latest["delivered_at"]],
+        [bool(x) for x in latest["has_text"]],
+        [t if h else None for h, t in zip(latest["has_text"], latest["text"])],
+    ))
+    kept = [t for h, t in zip(latest["has_text"], latest["text"]) if h]
+    yield pd.DataFrame({
+        "track_id": [key[0]],
+        "text": ["\n".join(kept) if kept else None],
+        "consumed_until": [fresh["delivered_at"].max()],
+    })
+
+
+def updated_track_texts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Streaming: the re-assembled lyrics of every catalogue track that
+    received lines in a run, from the latest delivery of each of its lines."""
+    known = lines.select("track_id", "line_no", "text", "delivered_at").join(
+        catalog.select("track_id"), "track_id", "left_semi"
+    )
+    return known.groupBy("track_id").applyInPandasWithState(
+        _update_track, _TEXT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def scored_updates(texts: DataFrame, model: GenreModel) -> DataFrame:
+    """Score emitted track texts, carrying the run's latest delivery time."""
+    scored = scoring.with_top_class(scoring.score_text(texts, "text", model), model)
+    return scored.select("track_id", "status", "probability", "top_class", "top_probability", "consumed_until")
+
+
 class CatalogScorer:
-    """The per-run work of incremental catalogue scoring."""
+    """The score table and progress log of incremental catalogue scoring."""
 
-    def __init__(self, spark: SparkSession, model: GenreModel, catalog: DataFrame, state_dir: str, num_buckets: int = 64):
+    def __init__(self, spark: SparkSession, model: GenreModel, state_dir: str, num_buckets: int = 64):
         self.spark = spark
         self.model = model
-        self.catalog = catalog.select("track_id")
         self.num_buckets = num_buckets
         base = state_dir.rstrip("/")
-        self.lines_path = f"{base}/lines"
         self.scores_path = f"{base}/scores"
         self.progress_path = f"{base}/progress"
 
@@ -64,57 +146,44 @@ class CatalogScorer:
         return self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).drop("bucket")
 
     def progress(self) -> DataFrame:
+        """One row per completed run: latest delivery consumed, tracks rescored."""
         return self.spark.read.parquet(self.progress_path)
 
     def _overwrite_partitions(self, df: DataFrame, path: str, *cols: str) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
-    def run(self, batch: DataFrame, run_id: int) -> None:
-        spark = self.spark
-        lines = batch.select("track_id", "line_no", "text", "delivered_at").withColumn(
-            "bucket", _bucket(self.num_buckets)
-        ).withColumn("run", F.lit(run_id).cast("bigint")).persist()
-        # Append. A replayed run appends its lines again; the latest-delivery
-        # rule of track assembly makes repeated rows harmless.
-        lines.write.mode("append").partitionBy("bucket").parquet(self.lines_path)
-
-        # One small job: progress figures and the touched buckets (at most
-        # num_buckets values reach the driver).
-        flagged = lines.join(self.catalog.withColumn("__known", F.lit(True)), "track_id", "left")
-        stats = flagged.agg(
-            F.max("delivered_at").alias("consumed_until"),
-            F.count(F.lit(1)).alias("n_lines"),
-            F.collect_set(F.when(F.col("__known"), F.col("bucket"))).alias("buckets"),
+    def merge(self, fresh: DataFrame, run_id: int) -> None:
+        """Merge one run's rescored tracks into the score table."""
+        fresh = fresh.withColumn("bucket", _bucket(self.num_buckets)).persist()
+        stats = fresh.agg(
+            F.max("consumed_until").alias("consumed_until"),
+            F.count(F.lit(1)).alias("n_tracks"),
+            F.collect_set("bucket").alias("buckets"),
         ).first()
-        buckets = sorted(stats["buckets"])
+        # At most num_buckets values reach the driver.
+        buckets = sorted(stats["buckets"] or [])
         if buckets:
-            touched = lines.join(self.catalog, "track_id", "left_semi").select("track_id").distinct()
-            stored = spark.read.parquet(self.lines_path)
-            history = stored.where(F.col("bucket").isin(buckets) & (F.col("run") <= run_id))
-            history = history.join(touched, "track_id", "left_semi")
-            texts = assemble_track_text(history.select("track_id", "line_no", "text", "delivered_at"))
-            fresh = score_track_texts(texts.select("track_id", "text"), self.model).withColumn(
-                "bucket", _bucket(self.num_buckets)
-            )
-            old = spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).where(F.col("bucket").isin(buckets))
-            kept = old.join(touched, "track_id", "left_anti")
+            old = self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).where(F.col("bucket").isin(buckets))
+            kept = old.join(fresh.select("track_id"), "track_id", "left_anti")
+            merged = kept.unionByName(fresh.drop("consumed_until"))
             # Dynamic overwrite stages the new files and swaps the touched
             # bucket folders at commit, so reading them here is safe.
-            self._overwrite_partitions(kept.unionByName(fresh), self.scores_path, "bucket")
-        progress = spark.createDataFrame(
-            [(stats["consumed_until"], stats["n_lines"], len(buckets), run_id)],
-            "consumed_until timestamp, n_lines bigint, n_buckets_rewritten int, run bigint",
+            self._overwrite_partitions(merged, self.scores_path, "bucket")
+        progress = self.spark.createDataFrame(
+            [(stats["consumed_until"], stats["n_tracks"], run_id)],
+            "consumed_until timestamp, n_tracks_rescored bigint, run bigint",
         )
         self._overwrite_partitions(progress, self.progress_path, "run")
-        lines.unpersist()
+        fresh.unpersist()
 
     def ensure_tables(self) -> None:
         """Create an empty score table on the first start."""
-        empty = self.spark.createDataFrame([], SCORE_SCHEMA)
         try:
             self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).limit(1).collect()
         except Exception:
-            empty.write.mode("append").partitionBy("bucket").parquet(self.scores_path)
+            self.spark.createDataFrame([], SCORE_SCHEMA).write.mode("append").partitionBy("bucket").parquet(
+                self.scores_path
+            )
 
 
 def score_catalog_incremental(
@@ -133,9 +202,10 @@ def score_catalog_incremental(
     With one file per day of deliveries and ``files_per_run=1``, each run
     consumes one day.
     """
-    scorer = CatalogScorer(spark, model, catalog, state_dir, num_buckets)
+    scorer = CatalogScorer(spark, model, state_dir, num_buckets)
     scorer.ensure_tables()
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_run).parquet(lines_source)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(scorer.run)
+    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_run).parquet(lines_source)
+    updates = scored_updates(updated_track_texts(lines, catalog), model)
+    writer = updates.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(scorer.merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), scorer

@@ -77,4 +77,6 @@ def test_incremental_catalog_equals_full(spark, scratch, sf001):
     want = score_track_texts(texts.select("track_id", "text"), model)
     assert got.count() == 3
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert scorer.progress().agg(F.sum("n_lines")).first()[0] == 7
+    progress = scorer.progress().orderBy("run").collect()
+    assert [r["n_tracks_rescored"] for r in progress] == [1, 2, 2]
+    assert progress[-1]["consumed_until"] == T0 + dt.timedelta(days=2)
