@@ -62,3 +62,26 @@ def test_explode_and_join_tokens_round_trip(spark):
     assert sorted((r["k"], r["pos"], r["token"]) for r in table.collect()) == [(1, 0, "b"), (1, 1, ""), (1, 2, "a")]
     joined = tokens.join_tokens(table, ["k"])
     assert [(r["k"], r["sentence"]) for r in joined.collect()] == [(1, "b  a")]
+
+
+def test_passages_and_keyed_split_ignore_partitioning(spark, odd):
+    from genrecast.operators import features as FE
+    from genrecast.operators import split
+
+    lines = spark.read.parquet(f"{odd}/lyric_lines.parquet").select("track_id", "line_no", "text", "delivered_at")
+    results = []
+    for parts in (1, 5):
+        numbered = ids.number_rows(
+            lines.repartition(parts), ["track_id", "line_no", "delivered_at", F.col("text").asc_nulls_first()]
+        )
+        stems = FE.with_stems(numbered, "text").withColumn("sentence", tokens.sentence_of("stems"))
+        passages = tokens.group_passages(stems, "track_id", "row_number", "sentence", size=4)
+        results.append(sorted((r["track_id"], r["block"], tuple(r["tokens"])) for r in passages.collect()))
+    assert results[0] == results[1]
+
+    songs = spark.read.parquet(f"{odd}/songs.parquet").select("song_id", "lyrics").where(F.col("lyrics").isNotNull())
+    sides = [
+        sorted((r["song_id"], r["lyrics"], r["side"]) for r in split.keyed_split(songs.repartition(p), "lyrics").collect())
+        for p in (1, 6)
+    ]
+    assert sides[0] == sides[1]
