@@ -8,7 +8,7 @@ scoring the corpus is then a single map stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
@@ -92,6 +92,32 @@ def model_class_confusion(spark: SparkSession, tables_dir: str, name: str = SMAL
     )
 
 
+def genre_share_by_ingest_week(spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL) -> DataFrame:
+    """Share of each predicted genre among scorable corpus rows per week of
+    ``ingested_at`` (weeks start on Monday, UTC), to watch how the corpus and
+    the model's view of it drift. Shares of a week sum to 1.
+
+    Rows are first counted per (week, genre) with a partial aggregation; the
+    per-week total is a window over that small table.
+    """
+    model = saved_model(spark, tables_dir, name)
+    songs = table(spark, tables_dir, "songs").select("song_id", "lyrics", "ingested_at")
+    scored = scoring.score_text(songs.withColumn("week", F.date_trunc("week", "ingested_at")), "lyrics", model)
+    counts = (
+        scored.where(F.col("status") == "ok")
+        .select("week", F.col("prediction").cast("int").alias("predicted"))
+        .groupBy("week", "predicted")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    week_total = F.sum("n_rows").over(Window.partitionBy("week"))
+    return counts.select(
+        "week",
+        T.label_name("predicted", model.labels).alias("predicted_genre"),
+        "n_rows",
+        (F.col("n_rows") / week_total).alias("share"),
+    )
+
+
 def check_model_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: expected, present, missing, extra and repeated weight
     positions, and whether the model is complete and consistent."""
