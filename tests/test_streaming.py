@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from genrecast.plans.catalog import assemble_track_text, score_track_texts
 from genrecast.sources import models as store
