@@ -30,7 +30,7 @@ from genrecast.plans.common import (
 
 
 def _songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "songs")
+    return table(spark, tables_dir, "songs", row_local=True)
 
 
 def project_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

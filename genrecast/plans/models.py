@@ -26,7 +26,7 @@ def saved_model(spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL) -
 
 def scored_corpus(spark: SparkSession, tables_dir: str, model: GenreModel) -> DataFrame:
     """Corpus rows with label, status, probability and prediction."""
-    songs = table(spark, tables_dir, "songs").select("song_id", "genre", "lyrics")
+    songs = table(spark, tables_dir, "songs", row_local=True).select("song_id", "genre", "lyrics")
     songs = songs.withColumn("label", T.encode_labels("genre"))
     return scoring.score_text(songs, "lyrics", model)
 
@@ -68,7 +68,7 @@ def holdout_accuracy_given_model(spark: SparkSession, tables_dir: str, name: str
     Rows of the test side that cannot be scored count as wrong.
     """
     model = saved_model(spark, tables_dir, name)
-    songs = table(spark, tables_dir, "songs").select("song_id", "genre", "lyrics")
+    songs = table(spark, tables_dir, "songs", row_local=True).select("song_id", "genre", "lyrics")
     songs = songs.withColumn("label", T.encode_labels("genre")).withColumn("__kept", T.filtered_tokens("lyrics"))
     usable = songs.where((F.col("label") != -1) & F.col("lyrics").isNotNull() & (F.size("__kept") > 0))
     test = split.keyed_split(usable, "lyrics", 0.8, 1234).where(F.col("side") == "test")
@@ -101,7 +101,7 @@ def genre_share_by_ingest_week(spark: SparkSession, tables_dir: str, name: str =
     per-week total is a window over that small table.
     """
     model = saved_model(spark, tables_dir, name)
-    songs = table(spark, tables_dir, "songs").select("song_id", "lyrics", "ingested_at")
+    songs = table(spark, tables_dir, "songs", row_local=True).select("song_id", "lyrics", "ingested_at")
     scored = scoring.score_text(songs.withColumn("week", F.date_trunc("week", "ingested_at")), "lyrics", model)
     counts = (
         scored.where(F.col("status") == "ok")

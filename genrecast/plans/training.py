@@ -119,7 +119,7 @@ def fit_and_score_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The training entry point over the ``songs`` table of ``tables_dir``:
     see :func:`train_evaluate_save_corpus`."""
-    songs = table(spark, tables_dir, "songs").select("song_id", "genre", "lyrics")
+    songs = table(spark, tables_dir, "songs", row_local=True).select("song_id", "genre", "lyrics")
     return train_evaluate_save_corpus(songs, model_path or work_dir(spark, "trained-model"))
 
 
