@@ -97,12 +97,14 @@ def _all_usable(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit on every usable row and report in-sample predictions."""
     feats = _all_usable(spark, tables_dir)
-    model, _ = _fit(feats)
+    try:
+        model, _ = _fit(feats)
+    finally:
+        feats.unpersist()
+    # The features stay readable from their checkpoint files after the
+    # in-memory copy is released, so the predictions can stay lazy.
     scored = scoring.score_features(feats, model)
-    out = materialize(scored.select("song_id", F.col("label").cast("double"), "prediction"))
-    out.count()
-    feats.unpersist()
-    return out
+    return scored.select("song_id", F.col("label").cast("double"), "prediction")
 
 
 def fit_and_score_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
