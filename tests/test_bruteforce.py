@@ -118,3 +118,56 @@ def test_group_passages_matches_brute_force(spark, tables):
     want = {k: " ".join(s for _, s in sorted(v)).split(" ") for k, v in groups.items()}
     got = {(r["track_id"], r["block"]): r["tokens"] for r in catalog.group_passages(spark, tables).collect()}
     assert got == want
+
+
+def _songs_tokens(tables_dir: str):
+    songs = pd.read_parquet(f"{tables_dir}/songs.parquet", columns=["song_id", "lyrics"])
+    return [(int(s), kept_tokens(t), t) for s, t in zip(songs["song_id"], songs["lyrics"])]
+
+
+def test_corpus_stem_queries_match_brute_force(spark, tables):
+    rows = _songs_tokens(tables)
+    want_stems = Counter((s, None if k is None else tuple(stem(w) for w in k)) for s, k, _ in rows)
+    got_stems = Counter(
+        (r["song_id"], None if r["stems"] is None else tuple(r["stems"]))
+        for r in corpus.stem_tokens_job(spark, tables).collect()
+    )
+    assert got_stems == want_stems
+
+    vocab = Counter(w for _, k, _ in rows if k for w in k)
+    got_vocab = {r["token"]: (r["stem"], r["n_occurrences"]) for r in corpus.stem_vocabulary(spark, tables).collect()}
+    assert got_vocab == {w: (stem(w), n) for w, n in vocab.items()}
+
+    stem_counts = Counter(stem(w) for _, k, _ in rows if k for w in k)
+    load: dict[int, list[int]] = {}
+    for st, n in stem_counts.items():
+        entry = load.setdefault(bucket(st, 5000), [0, 0])
+        entry[0] += 1
+        entry[1] += n
+    got_load = {r["bucket"]: [r["n_stems"], r["n_occurrences"]] for r in corpus.hash_bucket_load(spark, tables).collect()}
+    assert got_load == load
+
+    want_pairs = Counter()
+    for s, k, _ in rows:
+        if k:
+            for b, c in Counter(bucket(stem(w), 5000) for w in k).items():
+                want_pairs[(s, b, c)] += 1
+    got_pairs = Counter((r["song_id"], r["bucket"], r["count"]) for r in corpus.hash_term_counts(spark, tables).collect())
+    assert got_pairs == want_pairs
+
+
+def test_token_counts_match_brute_force(spark, tables):
+    want = Counter()
+    for s, kept, text in _songs_tokens(tables):
+        if text is None:
+            want[(s, None, None, None)] += 1
+            continue
+        clean = re.sub(r"\s{2,}", " ", re.sub(r"[^\w\s]", "", text.strip(" "), flags=re.ASCII), flags=re.ASCII).lower()
+        words = [""] if clean == "" else re.split(r"[ \t\n\x0b\f\r]", clean)
+        while clean != "" and words and words[-1] == "":
+            words.pop()
+        want[(s, len(words), len(kept), len({stem(w) for w in kept}))] += 1
+    got = Counter(
+        (r["song_id"], r["n_words"], r["n_kept"], r["n_distinct_stems"]) for r in corpus.token_counts(spark, tables).collect()
+    )
+    assert got == want
