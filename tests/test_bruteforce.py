@@ -171,3 +171,61 @@ def test_token_counts_match_brute_force(spark, tables):
         (r["song_id"], r["n_words"], r["n_kept"], r["n_distinct_stems"]) for r in corpus.token_counts(spark, tables).collect()
     )
     assert got == want
+
+
+def _dense_forward(x, layers, weights):
+    import numpy as np
+
+    a, o = x, 0
+    for k, (n_in, n_out) in enumerate(zip(layers[:-1], layers[1:])):
+        w = weights[o : o + n_in * n_out].reshape(n_in, n_out)
+        b = weights[o + n_in * n_out : o + n_in * n_out + n_out]
+        o += n_in * n_out + n_out
+        z = a @ w + b
+        a = 1 / (1 + np.exp(-z)) if k < len(layers) - 2 else np.exp(z - z.max())
+    return a / a.sum()
+
+
+def test_catalog_scores_match_brute_force(spark, tables):
+    import numpy as np
+
+    models = pd.read_parquet(f"{tables}/mlp_models.parquet")
+    m = models[models["name"] == "genre_mlp_small"].iloc[0]
+    w = pd.read_parquet(f"{tables}/mlp_weights.parquet").query(f"model_id == {m['model_id']}").drop_duplicates("pos")
+    weights = np.zeros(len(w))
+    weights[w["pos"].to_numpy()] = w["weight"].to_numpy()
+    layers = [int(v) for v in m["layers"]]
+
+    lines = pd.read_parquet(f"{tables}/lyric_lines.parquet", columns=["track_id", "line_no", "text", "delivered_at"])
+    lines = lines.assign(has_text=lines["text"].notna(), key=lines["text"].fillna(""))
+    latest = lines.sort_values(["track_id", "line_no", "delivered_at", "has_text", "key"]).groupby(["track_id", "line_no"]).tail(1)
+    texts = {}
+    for t, group in latest.sort_values(["track_id", "line_no"]).groupby("track_id"):
+        kept = [x for h, x in zip(group["has_text"], group["text"]) if h]
+        texts[int(t)] = "\n".join(kept) if kept else None
+
+    # Whitespace, Unicode space separators (category Z) and U+FEFF are not visible.
+    visible = re.compile(r"[^ \t\n\x0b\f\r\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]")
+    want = {}
+    for t in pd.read_parquet(f"{tables}/catalog_tracks.parquet")["track_id"]:
+        text = texts.get(int(t))
+        kept = kept_tokens(text)
+        if text is None:
+            want[int(t)] = ("invalid", None)
+        elif not visible.search(text):
+            want[int(t)] = ("blank", None)
+        elif not kept:
+            want[int(t)] = ("no_tokens", None)
+        else:
+            x = np.zeros(layers[0])
+            for word in kept:
+                x[bucket(stem(word), layers[0])] += 1
+            want[int(t)] = ("ok", _dense_forward(x, layers, weights))
+    got = {r["track_id"]: (r["status"], r["probability"]) for r in catalog.score_catalog_tracks(spark, tables).collect()}
+    assert set(got) == set(want)
+    for t, (status, p) in want.items():
+        assert got[t][0] == status
+        if p is None:
+            assert got[t][1] is None
+        else:
+            assert np.allclose(got[t][1], p, atol=1e-12)
