@@ -12,6 +12,7 @@ from genrecast.sources import models as store
 
 
 def test_blank_and_scoring_frame(spark):
+    # Rows made up for the test.
     df = spark.createDataFrame([(1, "la"), (2, "  　"), (3, None), (4, "​")], "k long, value string")
     assert sorted(r["k"] for r in C.drop_blank_text(df).collect()) == [1, 4]
     shaped = C.scoring_frame(df, "k", "value")

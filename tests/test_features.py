@@ -17,6 +17,7 @@ def _counts(spark, rows, width=5000):
 
 
 def test_worked_buckets(spark):
+    # Lyric snippets made up for the test.
     got = _counts(
         spark,
         ["Running in the rain, the RAIN!", "Don't   stop singing", "- love -", "night\nrivers\n\nroads", "Café", "!!!"],

@@ -39,6 +39,7 @@ def test_ensure_id(spark):
 
 
 def test_passages_follow_global_numbering(spark):
+    # Sentences made up for the test.
     sentences = spark.createDataFrame(
         [("a", 1, 0.0, "run rain"), ("a", 2, 0.0, "rain"), ("a", 3, 0.0, "love"), ("b", 4, 1.0, "night"), ("b", 5, 1.0, "road")],
         "id string, rowNumber long, label double, stemmedSentence string",

@@ -11,6 +11,7 @@ from genrecast.functions.porter2 import stem
 from genrecast.functions.stemming import stem_tokens
 from genrecast.vocabulary import ENGLISH_STOP_WORDS
 
+# Lyric snippets made up for the test.
 CASES = [
     ("Running in the rain, the RAIN!", "Running in the rain the RAIN", ["running", "rain", "rain"], ["run", "rain", "rain"]),
     ("Don't   stop singing", "Dont stop singing", ["dont", "stop", "singing"], ["dont", "stop", "sing"]),
