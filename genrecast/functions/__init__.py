@@ -1,0 +1 @@
+"""Column functions: text preparation, labels, years and Porter2 stemming."""

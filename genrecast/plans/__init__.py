@@ -1,0 +1 @@
+"""The jobs: each takes a Spark session and a folder of Parquet tables and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Inputs and outputs: corpus CSV export, scoring requests, the model store and JSON responses."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: request scoring and incremental catalogue scoring."""
