@@ -14,7 +14,6 @@ dense later layers in NumPy.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -195,7 +194,3 @@ def model_from_spark_mlp(mlp_model, labels=GENRES, name: str = "genre_mlp", **se
     layers = tuple(int(x) for x in mlp_model.getLayers())
     weights = mlp_model.weights.toArray()
     return GenreModel(layers=layers, weights=weights, labels=tuple(labels), name=name, **settings)
-
-
-def is_finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(math.inf))
