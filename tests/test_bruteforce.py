@@ -229,3 +229,67 @@ def test_catalog_scores_match_brute_force(spark, tables):
             assert got[t][1] is None
         else:
             assert np.allclose(got[t][1], p, atol=1e-12)
+
+
+def _strict_lyrics(body):
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    def unique_keys(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+
+    if body is None:
+        return None
+    try:
+        value = json.loads(body, parse_constant=no_constants, object_pairs_hook=unique_keys)
+    except ValueError:
+        return None
+    if isinstance(value, dict) and isinstance(value.get("lyrics"), str):
+        return value["lyrics"]
+    return None
+
+
+def test_request_scores_match_brute_force(spark, tables):
+    import numpy as np
+
+    from genrecast.plans import requests
+
+    models = pd.read_parquet(f"{tables}/mlp_models.parquet")
+    m = models[models["name"] == "genre_mlp_small"].iloc[0]
+    w = pd.read_parquet(f"{tables}/mlp_weights.parquet").query(f"model_id == {m['model_id']}").drop_duplicates("pos")
+    weights = np.zeros(len(w))
+    weights[w["pos"].to_numpy()] = w["weight"].to_numpy()
+    layers = [int(v) for v in m["layers"]]
+
+    reqs = pd.read_parquet(f"{tables}/predict_requests.parquet", columns=["request_id", "received_at", "body"])
+    reqs = reqs.assign(has_body=reqs["body"].notna(), key=reqs["body"].fillna(""))
+    first = reqs.sort_values(["request_id", "received_at", "has_body", "key"]).groupby("request_id").head(1)
+
+    # Whitespace, Unicode space separators (category Z) and U+FEFF are not visible.
+    visible = re.compile(r"[^ \t\n\x0b\f\r\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]")
+    want = {}
+    for rid, body in zip(first["request_id"], first["body"]):
+        text = _strict_lyrics(body)
+        kept = kept_tokens(text)
+        if text is None:
+            want[int(rid)] = ("invalid", None)
+        elif not visible.search(text):
+            want[int(rid)] = ("blank", None)
+        elif not kept:
+            want[int(rid)] = ("no_tokens", None)
+        else:
+            x = np.zeros(layers[0])
+            for word in kept:
+                x[bucket(stem(word), layers[0])] += 1
+            want[int(rid)] = ("ok", _dense_forward(x, layers, weights))
+    got = {r["request_id"]: (r["status"], r["probability"]) for r in requests.score_requests_batch(spark, tables).collect()}
+    assert set(got) == set(want)
+    for rid, (status, p) in want.items():
+        assert got[rid][0] == status, rid
+        if p is not None:
+            assert np.allclose(got[rid][1], p, atol=1e-12)
