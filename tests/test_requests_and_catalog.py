@@ -79,3 +79,15 @@ def test_status_order(spark):
     df = df.withColumn("f", F.filter(F.split(F.coalesce("t", F.lit("")), " "), lambda x: x != "of"))
     out = [r[0] for r in df.select(scoring.text_status("t", "f")).collect()]
     assert out[0] == "invalid" and out[1] == "blank" and out[4] == "ok"
+
+
+def test_json_responses_keep_key_order_and_values(spark, sf001):
+    from genrecast.plans import catalog
+    from genrecast.vocabulary import GENRES
+
+    responses = catalog.write_responses_json(spark, sf001).collect()
+    scores = {r["track_id"]: r["probability"] for r in catalog.score_catalog_tracks(spark, sf001).collect() if r["status"] == "ok"}
+    assert responses and len(responses) == len(scores)
+    for r in responses:
+        assert r["keys"] == ["id", *GENRES]
+        assert r["probability"] == scores[r["id"]]
