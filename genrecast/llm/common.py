@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,25 @@ def texts(column: pa.Array) -> Iterator[bytes]:
             yield value or b""
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once for all its uses."""
+    return F.transform(F.array(value), use)[0]
+
+
+_ODD_SPACE = re.compile(r" \s|\s ")
+
+
+def spaced_parts(text: str) -> list[str] | None:
+    """The text cut before each space, or None if it has white space next to
+    a space. Byte-level tokenizers start a new word at every other space, so
+    the parts can be encoded one by one, and many recur."""
+    if _ODD_SPACE.search(text):
+        return None
+    first, *others = text.split(" ")
+    parts = [" " + other for other in others]
+    return [first, *parts] if first else parts
+
+
 def labelled_sample(
     documents: DataFrame,
     labels: DataFrame,
