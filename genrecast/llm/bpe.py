@@ -22,12 +22,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.llm.common import spaced_parts, table, texts
+from genrecast.llm.common import RecurringParts, table, text_batches
 
 #: How a text is split before merging: English contractions, then runs of
 #: letters, digits or other marks with the space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States and encoded words kept by a worker before it starts anew.
+#: States kept by a worker before it starts anew.
 REMEMBERED = 250_000
 
 
@@ -167,25 +167,14 @@ class Tokenizer:
         self.transducer = MergeTransducer(ranks)
         self.split = regex.compile(pattern).findall
         self.token_bytes = [self.transducer.bytes_of.get(i, b"") for i in range(max(ranks.values()) + 1)]
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.cuts_at_spaces = pattern == SPLIT
-
-    def _encode_part(self, part: str) -> tuple[int, ...]:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        encode = self.transducer.encode
-        ids = tuple(i for word in self.split(part) for i in encode(word.encode()))
-        self.known[part] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        parts = (self.cuts_at_spaces and spaced_parts(text)) or self.split(text)
-        ids: list[int] = []
-        known = self.known
-        for part in parts:
-            found = known.get(part)
-            ids += self._encode_part(part) if found is None else found
-        return ids
+        self.recurring = RecurringParts(lambda parts: map(self._encode_part, parts), cut=pattern == SPLIT)
+
+    def _encode_part(self, part: str) -> list[int]:
+        return [i for word in self.split(part) for i in self.transducer.encode(word.encode())]
+
+    def encode(self, batch: list[str]) -> list[np.ndarray]:
+        """The ids of each text of a batch."""
+        return self.recurring.ids(batch)
 
     def decode(self, ids: Iterable[int], piece: int = 4096) -> Iterator[str]:
         """The text of the ids, in pieces."""
@@ -209,7 +198,7 @@ def encode(text_col: str | Column, ranks_path: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(ranks_path)
         for column in batches:
-            rows = [np.array(own.encode(text.decode()), np.int32) for text in texts(column)]
+            rows = [ids.astype(np.int32) for part in text_batches(column) for ids in own.encode(part)]
             yield pa.array(rows, pa.list_(pa.int32()))
 
     return ids(text_col)
@@ -237,8 +226,7 @@ def digests(text_col: str | Column, ranks_path: str) -> Column:
         numbers = [str(i) for i in range(len(own.token_bytes))].__getitem__
         for column in batches:
             counts, encoded, decoded = [], [], []
-            for text in texts(column):
-                ids = own.encode(text.decode())
+            for ids in (ids.tolist() for part in text_batches(column) for ids in own.encode(part)):
                 counts.append(len(ids))
                 encoded.append(hashlib.sha256(",".join(map(numbers, ids)).encode()).hexdigest())
                 digest = hashlib.sha256()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,62 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-_ODD_SPACE = re.compile(r" \s|\s ")
+def split_words(text: Column, between: str) -> Column:
+    """The parts of a text between matches of a pattern that takes in whole
+    runs; none for null and empty texts."""
 
+    def inner(parts: Column) -> Column:
+        # Only the first and the last part can be empty.
+        first = (F.get(parts, F.lit(0)) == "").cast("int")
+        last = (F.get(parts, F.size(parts) - 1) == "").cast("int")
+        return F.slice(parts, first + 1, F.greatest(F.lit(0), F.size(parts) - first - last))
 
-def spaced_parts(text: str) -> list[str] | None:
-    """The text cut before each space, or None if it has white space next to
-    a space. Byte-level tokenizers start a new word at every other space, so
-    the parts can be encoded one by one, and many recur."""
-    if _ODD_SPACE.search(text):
-        return None
-    first, *others = text.split(" ")
-    parts = [" " + other for other in others]
-    return [first, *parts] if first else parts
+    return let(F.split(F.coalesce(text, F.lit("")), between), inner)
+
+
+_ODD_SPACE, _SINGLE_SPACE = re.compile(r" \s|\s "), re.compile(r"(?<=\S) (?=\S)")
+
+
+class RecurringParts:
+    """Encodes texts by parts, remembering those it has met.
+
+    Byte-level tokenizers begin a new word at every single space, so texts can
+    be cut there without changing their ids, and most parts recur. ``encode``
+    takes a list of parts and returns the ids of each; ``cut`` is false for
+    tokenizers that split texts in another way.
+    """
+
+    #: Parts remembered before starting anew, and characters of the longest.
+    REMEMBERED, LONGEST = 500_000, 100
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cut: bool = True) -> None:
+        self.encode, self.cut = encode, cut
+        self.known: dict[str, bytes] = {}
+
+    def parts(self, text: str) -> list[str]:
+        if not self.cut or "\0" in text:
+            return [text]
+        marked = _SINGLE_SPACE.sub("\0 ", text) if _ODD_SPACE.search(text) else text.replace(" ", "\0 ")
+        return marked.split("\0")
+
+    def ids(self, batch: list[str]) -> list[np.ndarray]:
+        """The ids of each text of a batch."""
+        parts = [self.parts(text) for text in batch]
+        if len(self.known) >= self.REMEMBERED:
+            self.known.clear()
+        missing = list(set().union(*parts).difference(self.known))
+        self.known.update((p, np.array(i, "<u4").tobytes()) for p, i in zip(missing, self.encode(missing)))
+        rows = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in parts]
+        for part in missing:
+            if len(part) > self.LONGEST:
+                del self.known[part]
+        return rows
+
+
+def text_batches(column: pa.Array) -> Iterator[list[str]]:
+    """The texts, null as empty, some at a time."""
+    for start in range(0, len(column), TEXTS_AT_ONCE):
+        yield [text.decode() for text in texts(column.slice(start, TEXTS_AT_ONCE))]
 
 
 def labelled_sample(

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.llm.common import let, table
+from genrecast.llm.common import let, split_words, table
 
 #: Words of a window, and of a hash.
 WINDOW, GRAM = 10, 5
@@ -32,27 +32,27 @@ def words_of(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     ascii_only = F.octet_length(text) == F.length(text)
     lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
-    return F.filter(F.split(lower, NOT_WORDS), lambda w: w != "")
+    return split_words(lower, NOT_WORDS)
 
 
-def fingerprints(words: Column, window: int = WINDOW, gram: int = GRAM) -> Column:
-    """An array of (hash, at): the fingerprints of an array of words, each with
-    the position of its first word. Of equal hashes the first one is kept.
-    Without a full window there is none."""
+def gram_hashes(words: Column, length: int = GRAM) -> Column:
+    """The hash of each run of ``length`` words; none in shorter texts."""
+    runs = F.sequence(F.lit(0), F.size(words) - length)
+    hashes = F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
+    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
 
-    def winnow(hashes: Column) -> Column:
-        width = window - gram + 1
-        chosen = F.transform(
-            F.sequence(F.lit(0), F.size(hashes) - width),
-            lambda i: F.array_min(F.slice(hashes, i + 1, width)),
-        )
-        return F.array_distinct(chosen)
 
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size(words) - gram),
-        lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(gram)]).alias("hash"), i.alias("at")),
-    )
-    return F.when(F.size(words) >= window, let(hashes, winnow))
+def fingerprints(hashes: Column) -> Column:
+    """The distinct smallest hashes of all windows."""
+    width = WINDOW - GRAM + 1
+    starts = F.sequence(F.lit(0), F.size(hashes) - width)
+    smallest = F.transform(starts, lambda i: F.least(*[F.get(hashes, i + k) for k in range(width)]))
+    return F.when(F.size(hashes) >= width, F.array_distinct(smallest)).otherwise(F.array().cast("array<bigint>"))
+
+
+def places(hashes: Column, wanted: Column) -> Column:
+    """The positions at which a hash stands."""
+    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(hashes, i) == wanted)
 
 
 def windows_of(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -65,43 +65,57 @@ def windows_of(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "t
     items = benchmark.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("string").alias("item_id"), words_of(F.col(text_col)).alias("words")
     )
-    whole = F.array(F.struct(F.xxhash64(F.array_join("words", " ")).alias("hash"), F.lit(0).alias("at")))
-    short = F.size("words") < WINDOW
-    items = items.where(F.size("words") > 0).select(
-        "item_id", "words", F.least(F.lit(WINDOW), F.size("words")).alias("length"),
-        F.explode(F.when(short, whole).otherwise(fingerprints(F.col("words")))).alias("print"),
-    )
+    items = items.where(F.size("words") > 0).withColumn("length", F.least(F.lit(WINDOW), F.size("words")))
+    hashes = F.when(F.col("length") < WINDOW, F.array(F.xxhash64(F.array_join("words", " ")))).otherwise(gram_hashes(F.col("words")))
+    items = items.withColumn("hashes", hashes)
+    chosen = F.when(F.col("length") < WINDOW, F.col("hashes")).otherwise(fingerprints(F.col("hashes")))
+    items = items.select("*", F.explode(chosen).alias("hash"))
+    items = items.select("item_id", "words", "length", "hash", F.explode(places(F.col("hashes"), F.col("hash"))).alias("place"))
     reach = F.when(F.col("length") < WINDOW, 0).otherwise(WINDOW - GRAM)
-    start = F.greatest(F.lit(0), F.col("print.at") - reach)
+    start = F.greatest(F.lit(0), F.col("place") - reach)
     return items.select(
-        F.col("print.hash").alias("hash"), "item_id", "length", (F.col("print.at") - start).alias("at"),
-        F.slice("words", start + 1, F.col("print.at") - start + F.when(reach == 0, F.col("length")).otherwise(WINDOW)).alias("near"),
+        "hash", "item_id", "length", (F.col("place") - start).alias("at"),
+        F.slice("words", start + 1, F.col("place") - start + F.when(reach == 0, F.col("length")).otherwise(WINDOW)).alias("near"),
     ).distinct()
 
 
 def _hits(texts: DataFrame, windows: DataFrame, short_lengths: list[int]) -> DataFrame:
     """(key, n_words) of each text once, and (key, item_id, starts, length)
     for each fingerprint in a window that a text shares with an item."""
-    words = F.col("words")
-    prints = [F.array(F.struct(F.lit(None).cast("long").alias("hash"), F.lit(-1).alias("at"))), F.coalesce(fingerprints(words), F.array())]
+    words, hashes = F.col("words"), F.col("hashes")
+    nothing = F.array(F.struct(F.lit(None).cast("long").alias("hash"), F.lit(0).alias("length")))
+    prints = [nothing, F.transform(fingerprints(hashes), lambda h: F.struct(h.alias("hash"), F.lit(WINDOW).alias("length")))]
+    texts = texts.withColumn("hashes", gram_hashes(words))
     for length in short_lengths:
-        prints.append(F.when(F.size(words) >= length, F.transform(
+        runs = F.transform(
             F.sequence(F.lit(0), F.size(words) - length),
-            lambda i, n=length: F.struct(F.xxhash64(F.array_join(F.slice(words, i + 1, n), " ")).alias("hash"), i.alias("at")),
-        )).otherwise(F.array()))
-    marked = texts.select("key", "words", F.explode(F.concat(*prints)).alias("own"))
+            lambda i, n=length: F.xxhash64(F.array_join(F.slice(words, i + 1, n), " ")),
+        )
+        prints.append(F.transform(
+            F.when(F.size(words) >= length, F.array_distinct(runs)).otherwise(F.array().cast("array<bigint>")),
+            lambda h, n=length: F.struct(h.alias("hash"), F.lit(n).alias("length")),
+        ))
+    marked = texts.select("key", "words", "hashes", F.explode(F.concat(*prints)).alias("own"))
     # windows is at most WINDOWS_AT_ONCE short rows.
-    found = marked.join(F.broadcast(windows), F.col("own.hash") == F.col("hash"), "left")
-    first = F.col("own.at") - F.col("at")
-    starts = F.filter(
-        F.sequence(F.greatest(F.lit(0), -first), F.greatest(F.lit(0), -first, F.size("near") - F.col("length"))),
-        lambda s: F.slice("words", first + s + 1, F.col("length")) == F.slice("near", s + 1, F.col("length")),
-    )
-    is_text = F.col("own.at") == -1
-    return found.where(is_text | F.col("item_id").isNotNull()).select(
+    same = (F.col("own.hash") == F.col("hash")) & (F.col("own.length") == F.col("length"))
+    found = marked.join(F.broadcast(windows), same, "left")
+    is_text = F.col("own.length") == 0
+    # A short item is compared at every word, the others where the hash stands.
+    every = F.sequence(F.lit(0), F.size(words) - F.col("length"))
+    at = F.when(F.col("length") < WINDOW, every).otherwise(places(hashes, F.col("hash")))
+
+    def starts_at(place: Column) -> Column:
+        first = place - F.col("at")
+        offsets = F.sequence(F.lit(0), F.size("near") - F.col("length"))
+        return F.transform(F.filter(offsets, lambda s: (first + s >= 0) & (
+            F.slice("words", F.greatest(F.lit(0), first + s) + 1, F.col("length")) == F.slice("near", s + 1, F.col("length"))
+        )), lambda s: first + s)
+
+    shared = found.where(is_text | F.col("item_id").isNotNull()).select(
         "key", F.when(is_text, F.size("words")).alias("n_words"), "item_id", "length",
-        F.when(~is_text, F.transform(starts, lambda s: first + s)).alias("starts"),
-    ).where(is_text_row() | (F.size("starts") > 0))
+        F.when(~is_text, F.flatten(F.transform(at, starts_at))).alias("starts"),
+    )
+    return shared.where(is_text_row() | (F.size("starts") > 0))
 
 
 def is_text_row() -> Column:

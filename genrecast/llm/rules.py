@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.llm.common import let, table
+from genrecast.llm.common import let, split_words, table
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -21,7 +21,7 @@ SYMBOLS = "#*$%&|<>"
 
 def words_of(text: Column) -> Column:
     """The words between ASCII white space; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    return split_words(text, SPACE)
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -129,11 +129,11 @@ def judge(documents: DataFrame, rules: dict[str, Rule] = RULES, text_col: str =
     pass the cascade. About ``sample_rows`` rows decide the rules' order.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    measured = documents.withColumn("counts", counts(text))
     share = min(1.0, sample_rows / max(1, documents.count()))
-    sample = measured.sample(share, seed=1).select(text.alias("text"), "counts")
+    sample = documents.sample(share, seed=1).select(text.alias("text")).withColumn("counts", counts(F.col("text")))
     order = order_rules(sample, rules, "text", "counts")
     cascade = passes([rules[name] for name in order], text, F.col("counts"))
+    measured = documents.withColumn("counts", counts(text))
     return measured.withColumn("kept", F.when(base_failed(F.col("counts")), False).otherwise(cascade))
 
 

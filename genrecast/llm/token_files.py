@@ -24,15 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from genrecast.llm.common import TEXTS_AT_ONCE, spaced_parts, table, texts
+from genrecast.llm.common import RecurringParts, table, text_batches
 from genrecast.llm.files import read_part, write_new
 from genrecast.session import work_dir
 
 MAGIC = b"TOKR"
 #: Ids after which a task begins another file.
 IDS_PER_FILE = 2_000_000
-#: Encoded words kept by a worker before it starts anew.
-REMEMBERED = 250_000
 #: The lengths, in bytes, that a control byte gives to its four ranks.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -75,47 +73,22 @@ def unpack(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     return ranked[ranks].astype("<u4"), sizes
 
 
-class Encoder:
-    """A tokenizer file of the tokenizers library, with the words it has met.
-
-    Where the file splits texts as byte-level BPE does, recurring parts are
-    encoded once; any other text goes to the library whole."""
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        with open(path, encoding="utf-8") as file:
-            settings = json.load(file)
-        splits = settings.get("pre_tokenizer") or {}
-        self.by_parts = (
-            splits.get("type") == "ByteLevel"
-            and splits.get("use_regex", True)
-            and not splits.get("add_prefix_space")
-            and not settings.get("normalizer")
-        )
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, batch: list[str]) -> list[np.ndarray]:
-        parts = [(self.by_parts and spaced_parts(text)) or [text] for text in batch]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        missing = list({part for own in parts for part in own if part not in self.known})
-        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.known.update(zip(missing, (f.ids for f in found)))
-        rows = []
-        for own in parts:
-            ids: list[int] = []
-            for part in map(self.known.__getitem__, own):
-                ids += part
-            rows.append(np.array(ids, np.uint32))
-        return rows
-
-
 @functools.lru_cache(1)
-def encoder(path: str) -> Encoder:
-    """One encoder per worker, whose words later tasks reuse."""
+def encoder(path: str) -> RecurringParts:
+    """A tokenizer file of the tokenizers library; one per worker, whose words
+    later tasks reuse. Strings of special tokens are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(path)
+    own = Tokenizer.from_file(path)
+    own.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    splits = settings.get("pre_tokenizer") or {}
+    by_words = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space")
+
+    def encode(parts: list[str]) -> Iterator[list[int]]:
+        return (found.ids for found in own.encode_batch_fast(parts, add_special_tokens=False))
+
+    return RecurringParts(encode, cut=by_words and not settings.get("normalizer"))
 
 
 def write_tokens(
@@ -142,12 +115,13 @@ def write_tokens(
         for batch in batches:
             keys, column = batch.column(0), batch.column(1)
             task = batch.column(2)[0].as_py() if len(batch) else task
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = [text.decode() for text in texts(column.slice(start, TEXTS_AT_ONCE))]
-                for encoded in own.encode(part):
+            start = 0
+            for part in text_batches(column):
+                for encoded in own.ids(part):
                     rows.append(encoded if end_id is None else np.append(encoded, np.uint32(end_id)))
                     size += len(rows[-1])
-                ids += keys.slice(start, TEXTS_AT_ONCE).to_pylist()
+                ids += keys.slice(start, len(part)).to_pylist()
+                start += len(part)
                 if size >= IDS_PER_FILE:
                     yield flush()
                     ids, rows, size, number = [], [], 0, number + 1
