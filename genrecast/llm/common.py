@@ -123,4 +123,4 @@ def labelled_sample(
     chosen = known.withColumn("share", share).where(unit < F.col("share")).distinct()
     rows = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     # rows_per_label bounds the chosen side, whatever the corpus holds.
-    return rows.join(F.broadcast(chosen), "_id").select("text", "label", (1 / F.col("share")).alias("weight"))
+    return rows.join(F.broadcast(chosen), "_id").select("text", "label", F.try_divide(F.lit(1.0), "share").alias("weight"))

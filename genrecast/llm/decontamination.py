@@ -55,6 +55,14 @@ def places(hashes: Column, wanted: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(hashes, i) == wanted)
 
 
+def short_prints(words: Column, length: int) -> Column:
+    """All runs of ``length`` words, hashed as an item of that length is."""
+    starts = F.sequence(F.lit(0), F.size(words) - length)
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, length), " ")))
+    hashes = F.when(F.size(words) >= length, F.array_distinct(hashes)).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(hashes, lambda h: F.struct(h.alias("hash"), F.lit(length).alias("length")))
+
+
 def windows_of(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """A row per fingerprint of each item: (hash, item_id, length, at, near).
 
@@ -86,15 +94,7 @@ def _hits(texts: DataFrame, windows: DataFrame, short_lengths: list[int]) -> Dat
     nothing = F.array(F.struct(F.lit(None).cast("long").alias("hash"), F.lit(0).alias("length")))
     prints = [nothing, F.transform(fingerprints(hashes), lambda h: F.struct(h.alias("hash"), F.lit(WINDOW).alias("length")))]
     texts = texts.withColumn("hashes", gram_hashes(words))
-    for length in short_lengths:
-        runs = F.transform(
-            F.sequence(F.lit(0), F.size(words) - length),
-            lambda i, n=length: F.xxhash64(F.array_join(F.slice(words, i + 1, n), " ")),
-        )
-        prints.append(F.transform(
-            F.when(F.size(words) >= length, F.array_distinct(runs)).otherwise(F.array().cast("array<bigint>")),
-            lambda h, n=length: F.struct(h.alias("hash"), F.lit(n).alias("length")),
-        ))
+    prints += [short_prints(words, length) for length in short_lengths]
     marked = texts.select("key", "words", "hashes", F.explode(F.concat(*prints)).alias("own"))
     # windows is at most WINDOWS_AT_ONCE short rows.
     same = (F.col("own.hash") == F.col("hash")) & (F.col("own.length") == F.col("length"))

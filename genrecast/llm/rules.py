@@ -86,14 +86,14 @@ def counts(text: Column) -> Column:
 Rule = Callable[[Column, Column], Column]
 
 
-def _lines(text: Column, counts_: Column) -> Column:
+def distinct_lines(text: Column) -> Column:
     return F.greatest(F.lit(1), F.size(F.array_distinct(F.split(text, "\n"))))
 
 
 RULES: dict[str, Rule] = {
-    "word length": lambda text, c: ~(c["word_chars"] / c["n_words"]).between(2, 20),
+    "word length": lambda text, c: ~c["word_chars"].between(2 * c["n_words"], 20 * c["n_words"]),
     "symbols": lambda text, c: c["n_symbols"] > 0.3 * c["n_words"],
-    "repeated lines": lambda text, c: (c["n_dup_lines"] > 2) & (c["n_dup_lines"] > 0.4 * (c["n_dup_lines"] + _lines(text, c))),
+    "repeated lines": lambda text, c: (c["n_dup_lines"] > 2) & (c["n_dup_lines"] > 0.4 * (c["n_dup_lines"] + distinct_lines(text))),
     "capitals": lambda text, c: F.regexp_count(text, F.lit("[A-Z]")) > F.regexp_count(text, F.lit("[a-z]")),
 }
 

@@ -31,7 +31,7 @@ ORDER, CLASS_DISCOUNT, SHARED_DISCOUNT = 6, 2.0, 0.75
 #: Share of toxic expressions in a toxic text, and words added to each text's
 #: length so that a few words alone are weak evidence.
 TOXIC_SHARE, EXTRA_WORDS = 0.02, 20
-#: Words whose evidence a worker remembers before it starts anew.
+#: Words and letter sequences whose evidence a worker remembers before it starts anew.
 REMEMBERED = 300_000
 _SPACED = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
 
@@ -68,6 +68,7 @@ class ToxicityModel:
             self.shared_kinds[sequence[:-1]] += 1
         self.slope, self.offset = 0.0, 0.0
         self.known: dict[bytes, float] = {}
+        self.letters: dict[bytes, float] = {}
 
     def shared_probability(self, sequence: bytes) -> float:
         """Of the last letter after the ones before it, by shared counts."""
@@ -79,18 +80,28 @@ class ToxicityModel:
                 p = (max(self.shared.get(part, 0) - SHARED_DISCOUNT, 0) + spare) / n
         return p
 
+    def letter_evidence(self, sequence: bytes) -> float:
+        """How much likelier the last letter is in a toxic expression, in nats."""
+        context = self.contexts.get(sequence[:-1])
+        if context is None:
+            return 0.0
+        lower, ratio = self.shared_probability(sequence[1:]), 0.0
+        for sign, n, total, kinds in zip((-1, 1), self.own.get(sequence, (0, 0)), context[:2], context[2:]):
+            spare = min(CLASS_DISCOUNT * kinds, total) * lower
+            ratio += sign * math.log((max(n - CLASS_DISCOUNT, 0) + spare) / total if total else lower)
+        return ratio
+
     def word_evidence(self, word: bytes) -> float:
         """How much likelier a toxic text is to have the word, in nats."""
-        word, ratio = b" " + word + b" ", 0.0
+        word, ratio, letters = b" " + word + b" ", 0.0, self.letters
+        if len(letters) >= REMEMBERED:
+            letters.clear()
         for end in range(2, len(word) + 1):
             sequence = word[max(0, end - ORDER) : end]
-            context = self.contexts.get(sequence[:-1])
-            if context is None:
-                continue
-            lower = self.shared_probability(sequence[1:])
-            for sign, n, total, kinds in zip((-1, 1), self.own.get(sequence, (0, 0)), context[:2], context[2:]):
-                spare = min(CLASS_DISCOUNT * kinds, total) * lower
-                ratio += sign * math.log((max(n - CLASS_DISCOUNT, 0) + spare) / total if total else lower)
+            value = letters.get(sequence)
+            if value is None:
+                value = letters[sequence] = self.letter_evidence(sequence)
+            ratio += value
         return math.log(TOXIC_SHARE * math.exp(min(ratio, 500)) + 1 - TOXIC_SHARE)
 
     def evidence(self, column: pa.Array) -> np.ndarray:
