@@ -17,24 +17,26 @@ from genrecast.vocabulary import ENGLISH_STOP_WORDS, GENRES
 SMALL_MODEL = "genre_mlp_small"
 
 
+#: Session setting: partitions that inputs of row-local jobs are dealt over.
+INPUT_PARTITIONS = "genrecast.input.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give an input with fewer partitions than the session has cores one
-    partition per core.
+    """Deal an input over as many partitions as the session setting says.
 
-    A table stored as one small file arrives in one partition, and every
-    row-local step after it (text chain, stemming, scoring, the network's
-    gradient passes) would run in a single task. Inputs that already have
-    enough partitions, as any large table does, pass through unchanged.
+    Without the setting the input stays as it is. Set it where tables are a
+    few small files, each of which would otherwise be a single task for the
+    text chain, stemming and training.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    target = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(target)) if target else df
 
 
 def table(spark: SparkSession, tables_dir: str, name: str, row_local: bool = False) -> DataFrame:
     """A Parquet table of the folder. With ``row_local`` (the job's next
-    steps are row-local work such as text processing or scoring) a small
-    input is spread over the session's cores; jobs that group or sort first
-    get their parallelism from that shuffle instead."""
+    steps are row-local work such as text processing or scoring) the session
+    may spread it, see :func:`spread`; jobs that group or sort first get their
+    parallelism from that shuffle instead."""
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if row_local else df
 

@@ -4,8 +4,10 @@ work folder taken from ``spark.checkpoint.dir``."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +29,23 @@ def local_session(cores: int | str = "*", app_name: str = "genrecast") -> SparkS
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("GENRECAST_DRIVER_MEMORY", "8g"))
     )
+    if str(cores).isdigit():
+        builder = builder.config("genrecast.input.partitions", str(cores))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_root(spark, required=False) is None:
+    if checkpoint_root(spark, required=False) is None and spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="genrecast-ckpt-"))
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's workers, for clusters on which it is
+    not installed. Call it once, before the first job."""
+    folder = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='genrecast-')}/genrecast", "zip", folder.parent, folder.name)
+    spark.sparkContext.addPyFile(archive)
+
+
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder named by the session for checkpoints and work tables.
 

@@ -110,8 +110,9 @@ def save_model(spark: SparkSession, model: GenreModel, path: str) -> str:
     """
     meta, weights = model_tables(spark, model)
     version = new_version(path)
-    meta.coalesce(1).write.mode("errorifexists").parquet(f"{version}/models")
+    # A version counts once its ``models`` folder is there, so that comes last.
     weights.write.mode("errorifexists").parquet(f"{version}/weights")
+    meta.coalesce(1).write.mode("errorifexists").parquet(f"{version}/models")
     return version
 
 

@@ -113,13 +113,11 @@ def _update_track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     })
 
 
-def updated_track_texts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Streaming: the re-assembled lyrics of every catalogue track that
-    received lines in a run, from the latest delivery of each of its lines."""
-    known = lines.select("track_id", "line_no", "text", "delivered_at").join(
-        catalog.select("track_id"), "track_id", "left_semi"
-    )
-    return known.groupBy("track_id").applyInPandasWithState(
+def updated_track_texts(lines: DataFrame) -> DataFrame:
+    """Streaming: the re-assembled lyrics of every track that received lines
+    in a run, from the latest delivery of each of its lines. Tracks that are
+    not in the catalogue yet count too, as they may be added later."""
+    return lines.select("track_id", "line_no", "text", "delivered_at").groupBy("track_id").applyInPandasWithState(
         _update_track, _TEXT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -133,8 +131,11 @@ def scored_updates(texts: DataFrame, model: GenreModel) -> DataFrame:
 class CatalogScorer:
     """The score table and progress log of incremental catalogue scoring."""
 
-    def __init__(self, spark: SparkSession, model: GenreModel, state_dir: str, num_buckets: int = 64):
+    def __init__(
+        self, spark: SparkSession, model: GenreModel, catalog: DataFrame, state_dir: str, num_buckets: int = 64
+    ):
         self.spark = spark
+        self.catalog = catalog.select("track_id")
         self.model = model
         self.num_buckets = num_buckets
         base = state_dir.rstrip("/")
@@ -142,8 +143,9 @@ class CatalogScorer:
         self.progress_path = f"{base}/progress"
 
     def scores(self) -> DataFrame:
-        """The current score table."""
-        return self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).drop("bucket")
+        """The current scores of the catalogue's tracks."""
+        scores = self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).drop("bucket")
+        return scores.join(self.catalog, "track_id", "left_semi")
 
     def progress(self) -> DataFrame:
         """One row per completed run: latest delivery consumed, tracks rescored."""
@@ -157,9 +159,9 @@ class CatalogScorer:
         fresh = fresh.withColumn("bucket", _bucket(self.num_buckets)).persist()
         stats = fresh.agg(
             F.max("consumed_until").alias("consumed_until"),
-            F.count(F.lit(1)).alias("n_tracks"),
             F.collect_set("bucket").alias("buckets"),
         ).first()
+        n_tracks = fresh.join(self.catalog, "track_id", "left_semi").count()
         # At most num_buckets values reach the driver.
         buckets = sorted(stats["buckets"] or [])
         if buckets:
@@ -170,7 +172,7 @@ class CatalogScorer:
             # bucket folders at commit, so reading them here is safe.
             self._overwrite_partitions(merged, self.scores_path, "bucket")
         progress = self.spark.createDataFrame(
-            [(stats["consumed_until"], stats["n_tracks"], run_id)],
+            [(stats["consumed_until"], n_tracks, run_id)],
             "consumed_until timestamp, n_tracks_rescored bigint, run bigint",
         )
         self._overwrite_partitions(progress, self.progress_path, "run")
@@ -202,10 +204,10 @@ def score_catalog_incremental(
     With one file per day of deliveries and ``files_per_run=1``, each run
     consumes one day.
     """
-    scorer = CatalogScorer(spark, model, state_dir, num_buckets)
+    scorer = CatalogScorer(spark, model, catalog, state_dir, num_buckets)
     scorer.ensure_tables()
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_run).parquet(lines_source)
-    updates = scored_updates(updated_track_texts(lines, catalog), model)
+    updates = scored_updates(updated_track_texts(lines), model)
     writer = updates.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(scorer.merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), scorer

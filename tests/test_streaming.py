@@ -80,20 +80,24 @@ def test_incremental_catalog_equals_full(spark, scratch, sf001):
     assert [r["n_tracks_rescored"] for r in progress] == [1, 2, 2]
     assert progress[-1]["consumed_until"] == T0 + dt.timedelta(days=2)
 
+    # A track added after its lines arrived scores as in full scoring.
+    grown = catalog.union(spark.createDataFrame([(9,)], "track_id long"))
+    got = C.CatalogScorer(spark, model, grown, f"{scratch}/state", 2).scores().where("track_id = 9")
+    want = score_track_texts(assemble_track_text(lines).select("track_id", "text"), model).where("track_id = 9")
+    assert got.count() == 1 and got.exceptAll(want).count() == 0
 
-def test_request_stream_retention_forgets_old_ids(spark, scratch, sf001):
+
+def test_late_requests_are_answered_once(spark, scratch, sf001):
     model = store.load_model_from_dir(spark, sf001, "genre_mlp_small")
-    schema = S.REQUEST_SCHEMA
-    # Requests made up for the test: request 1 is delivered again two days later.
+    hours = lambda n: T0 + dt.timedelta(hours=n)
+    # Requests made up for the test: 3 comes hours behind the latest, 1 twice.
     files = [
         [(1, 7, T0, T0, '{"lyrics": "night rivers"}')],
-        [(2, 7, T0, T0 + dt.timedelta(days=1, hours=2), '{"lyrics": "roads"}')],
-        [(3, 7, T0, T0 + dt.timedelta(days=2), '{"lyrics": "rain"}')],
-        [(1, 7, T0, T0 + dt.timedelta(days=2, hours=1), '{"lyrics": "night rivers"}')],
+        [(2, 7, T0, hours(26), '{"lyrics": "roads"}')],
+        [(3, 7, T0, hours(22), '{"lyrics": "rain"}'), (1, 7, T0, hours(49), '{"lyrics": "night rivers"}')],
     ]
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     for i, rows in enumerate(files):
-        _write_file(spark, rows, schema, scratch, f"f{i}", 1_700_000_000 + i)
-        S.score_request_stream(spark, model, f"{scratch}/src", out, ckpt, retention="1 day").awaitTermination()
-    answered = sorted(r["request_id"] for r in S.read_responses(spark, out).collect())
-    assert answered == [1, 1, 2, 3]
+        _write_file(spark, rows, S.REQUEST_SCHEMA, scratch, f"f{i}", 1_700_000_000 + i)
+        S.score_request_stream(spark, model, f"{scratch}/src", out, ckpt).awaitTermination()
+    assert sorted(r["request_id"] for r in S.read_responses(spark, out).collect()) == [1, 2, 3]
