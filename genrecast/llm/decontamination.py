@@ -9,6 +9,7 @@ whether they belong to a whole window of 10 words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,19 +36,32 @@ def words_of(text: Column) -> Column:
     return split_words(lower, NOT_WORDS)
 
 
+def over_windows(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each ``width`` consecutive values; none in shorter arrays.
+
+    Spans double in length from step to step, and the last step overlaps, so
+    this takes few passes over the array instead of ``width`` reads per place.
+    """
+
+    def widen(spans: Column, span: int) -> Column:
+        if span == width:
+            return spans
+        step = min(span, width - span)
+        # The end has incomplete spans, which are cut off below.
+        longer = F.zip_with(spans, F.slice(spans, step + 1, F.size(spans)), combine)
+        return let(longer, lambda found: widen(found, span + step))
+
+    return let(values, lambda own: F.slice(widen(own, 1), 1, F.greatest(F.lit(0), F.size(own) - width + 1)))
+
+
 def gram_hashes(words: Column, length: int = GRAM) -> Column:
     """The hash of each run of ``length`` words; none in shorter texts."""
-    runs = F.sequence(F.lit(0), F.size(words) - length)
-    hashes = F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
-    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+    return over_windows(F.transform(words, lambda word: F.xxhash64(word)), length, lambda a, b: F.xxhash64(a, b))
 
 
 def fingerprints(hashes: Column) -> Column:
     """The distinct smallest hashes of all windows."""
-    width = WINDOW - GRAM + 1
-    starts = F.sequence(F.lit(0), F.size(hashes) - width)
-    smallest = F.transform(starts, lambda i: F.least(*[F.get(hashes, i + k) for k in range(width)]))
-    return F.when(F.size(hashes) >= width, F.array_distinct(smallest)).otherwise(F.array().cast("array<bigint>"))
+    return F.array_distinct(over_windows(hashes, WINDOW - GRAM + 1, lambda a, b: F.least(a, b)))
 
 
 def places(hashes: Column, wanted: Column) -> Column:
