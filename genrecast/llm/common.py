@@ -59,14 +59,15 @@ class RecurringParts:
 
     Byte-level tokenizers begin a new word at every single space, so texts can
     be cut there without changing their ids, and most parts recur. ``encode``
-    takes a list of parts and returns the ids of each; ``cut`` is false for
-    tokenizers that split texts in another way.
+    takes a list of parts and returns the ids of each, as numbers or as
+    little-endian bytes, four an id; ``cut`` is false for tokenizers that split
+    texts in another way.
     """
 
     #: Parts remembered before starting anew, and characters of the longest.
     REMEMBERED, LONGEST = 500_000, 100
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cut: bool = True) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int] | bytes]], cut: bool = True) -> None:
         self.encode, self.cut = encode, cut
         self.known: dict[str, bytes] = {}
 
@@ -82,7 +83,8 @@ class RecurringParts:
         if len(self.known) >= self.REMEMBERED:
             self.known.clear()
         missing = list(set().union(*parts).difference(self.known))
-        self.known.update((p, np.array(i, "<u4").tobytes()) for p, i in zip(missing, self.encode(missing)))
+        for part, ids in zip(missing, self.encode(missing)):
+            self.known[part] = ids if type(ids) is bytes else np.array(ids, "<u4").tobytes()
         rows = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in parts]
         for part in missing:
             if len(part) > self.LONGEST:

@@ -16,7 +16,7 @@ import functools
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ from genrecast.session import work_dir
 MAGIC = b"TOKR"
 #: Ids after which a task begins another file.
 IDS_PER_FILE = 2_000_000
+#: Words that the tokenizer encodes as one text.
+PARTS_TOGETHER = 500
 #: The lengths, in bytes, that a control byte gives to its four ranks.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -85,10 +87,46 @@ def encoder(path: str) -> RecurringParts:
     splits = settings.get("pre_tokenizer") or {}
     by_words = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space")
 
+    cut = by_words and not settings.get("normalizer")
+
     def encode(parts: list[str]) -> Iterator[list[int]]:
         return (found.ids for found in own.encode_batch_fast(parts, add_special_tokens=False))
 
-    return RecurringParts(encode, cut=by_words and not settings.get("normalizer"))
+    return RecurringParts(functools.partial(encode_together, encode, token_sizes(own)) if cut else encode, cut)
+
+
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """Bytes of each id's token; byte-level vocabularies write one character a byte."""
+    tokens = tokenizer.get_vocab()
+    sizes = np.zeros(max(tokens.values(), default=-1) + 1, np.int64)
+    sizes[list(tokens.values())] = list(map(len, tokens))
+    return sizes
+
+
+def encode_together(
+    encode: Callable[[list[str]], Iterable[list[int]]], sizes: np.ndarray, parts: list[str]
+) -> Iterator[bytes | list[int]]:
+    """The ids of each part, with many parts in one call of the tokenizer.
+
+    A part that begins with a single space and ends in a word is encoded alike
+    whatever follows, so such parts can be joined; the tokens' sizes tell where
+    each one ends. Other parts are encoded one by one.
+    """
+    found: dict[str, bytes | list[int]] = {}
+    joinable = [p for p in parts if len(p) > 1 and p[0] == " " and not p[1].isspace() and not p[-1].isspace()]
+    groups = [joinable[i : i + PARTS_TOGETHER] for i in range(0, len(joinable), PARTS_TOGETHER)]
+    for group, ids in zip(groups, encode(["".join(group) for group in groups])):
+        row = np.array(ids, "<u4")
+        content = row.tobytes()
+        token_ends = np.cumsum(sizes[row])
+        part_ends = np.cumsum([len(p.encode()) for p in group])
+        cuts = np.searchsorted(token_ends, part_ends) + 1
+        if cuts[-1] == len(row) and np.array_equal(token_ends[cuts - 1], part_ends):
+            ends = (4 * cuts).tolist()
+            found.update(zip(group, map(content.__getitem__, map(slice, [0, *ends], ends))))
+    alone = [p for p in parts if p not in found]
+    found.update(zip(alone, encode(alone)))
+    return map(found.__getitem__, parts)
 
 
 def write_tokens(
