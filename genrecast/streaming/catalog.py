@@ -2,24 +2,19 @@
 
 Lyric-line files are consumed as a stream, one micro-batch per run:
 
-1. lines of tracks outside the catalogue are dropped (stream-static semi
-   join with the catalogue);
-2. per track, a keyed state holds the latest delivery of each line (latest
+1. per track, a keyed state holds the latest delivery of each line (latest
    ``delivered_at``, ties to the greatest text, null lowest). A run updates
    only the tracks that received lines and emits their re-assembled lyrics,
    so no run re-reads earlier lines: the state store (RocksDB on a cluster)
    serves exactly the touched keys;
-3. the emitted tracks are scored row-locally with the broadcast model;
-4. the score table, partitioned by a hash bucket of the track id, is
-   rewritten only in the buckets of rescored tracks: old rows minus the
-   rescored tracks, plus the new scores (dynamic partition overwrite, which
-   swaps bucket folders at commit);
-5. a progress row per run records the latest delivery time consumed.
-
-The stream checkpoint holds the consumed files and the per-track state, so a
-stopped job resumes after the last completed run; a replayed run recomputes
-the same rows from the same state and merges them again to the same table.
-The final table does not depend on how runs are cut.
+2. the emitted tracks are scored row-locally with the broadcast model;
+3. the scores are added to the score table under the run's number, with the
+   latest delivery time consumed. A track's newest run is its current score.
+
+The table is only ever added to, so a stop at any moment loses nothing. The
+stream checkpoint holds the consumed files and the per-track state: a stopped
+job resumes after the last completed run, and a run that is repeated adds equal
+rows, which count once. The final scores do not depend on how runs are cut.
 """
 
 from __future__ import annotations
@@ -33,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -55,71 +49,50 @@ LINE_SCHEMA = StructType([
 
 _STATE_SCHEMA = StructType([
     StructField("line_nos", ArrayType(IntegerType())),
-    StructField("delivered", ArrayType(TimestampType())),
-    StructField("has_text", ArrayType(BooleanType())),
+    StructField("delivered", ArrayType(LongType())),
     StructField("texts", ArrayType(StringType())),
 ])
 
 _TEXT_SCHEMA = StructType([
     StructField("track_id", LongType()),
     StructField("text", StringType()),
-    StructField("consumed_until", TimestampType()),
+    StructField("consumed_until", LongType()),
 ])
 
-SCORE_SCHEMA = "track_id bigint, status string, probability array<double>, top_class string, top_probability double, bucket int"
-
-
-def _bucket(num_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("track_id"), F.lit(num_buckets)).cast("int")
+SCORE_SCHEMA = (
+    "track_id bigint, status string, probability array<double>, top_class string, top_probability double, "
+    "consumed_until timestamp, run bigint"
+)
+SCORES = ("status", "probability", "top_class", "top_probability")
 
 
 def _update_track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)
-    fresh = pd.DataFrame({
-        "line_no": new["line_no"].astype("int64"),
-        "delivered_at": pd.to_datetime(new["delivered_at"]),
-        "has_text": new["text"].notna(),
-        "text": new["text"],
-    })
+    # Per line number: delivery time, whether it has a text, the text.
+    latest = {}
     if state.exists:
-        line_nos, delivered, has_text, texts = state.get
-        old = pd.DataFrame({
-            "line_no": pd.Series(list(line_nos), dtype="int64"),
-            "delivered_at": pd.to_datetime(pd.Series(list(delivered))),
-            "has_text": pd.Series(list(has_text), dtype=bool),
-            "text": pd.Series(list(texts), dtype=object),
-        })
-        lines = pd.concat([old, fresh], ignore_index=True)
-    else:
-        lines = fresh
-    lines = lines.assign(key=lines["text"].fillna(""))
-    latest = (
-        lines.sort_values(["line_no", "delivered_at", "has_text", "key"], kind="mergesort")
-        .groupby("line_no", sort=True)
-        .tail(1)
-        .sort_values("line_no")
-    )
-    state.update((
-        [int(x) for x in latest["line_no"]],
-        [x.to_pydatetime() for x in latest["delivered_at"]],
-        [bool(x) for x in latest["has_text"]],
-        [t if h else None for h, t in zip(latest["has_text"], latest["text"])],
-    ))
-    kept = [t for h, t in zip(latest["has_text"], latest["text"]) if h]
-    yield pd.DataFrame({
-        "track_id": [key[0]],
-        "text": ["\n".join(kept) if kept else None],
-        "consumed_until": [fresh["delivered_at"].max()],
-    })
+        latest = {no: (at, text is not None, text or "") for no, at, text in zip(*state.get)}
+    until = None
+    for batch in batches:
+        for no, at, text in zip(batch["line_no"].tolist(), batch["delivered"].tolist(), batch["text"].tolist()):
+            line = (at, text is not None, text or "")
+            latest[no] = max(latest.get(no, line), line)
+            until = at if until is None else max(until, at)
+    lines = sorted(latest.items())
+    texts = [text if has_text else None for _, (_, has_text, text) in lines]
+    state.update(([no for no, _ in lines], [line[0] for _, line in lines], texts))
+    kept = [text for text in texts if text is not None]
+    yield pd.DataFrame({"track_id": [key[0]], "text": ["\n".join(kept) if kept else None], "consumed_until": [until]})
 
 
 def updated_track_texts(lines: DataFrame) -> DataFrame:
     """Streaming: the re-assembled lyrics of every track that received lines
     in a run, from the latest delivery of each of its lines. Tracks that are
     not in the catalogue yet count too, as they may be added later."""
-    return lines.select("track_id", "line_no", "text", "delivered_at").groupBy("track_id").applyInPandasWithState(
+    lines = lines.select("track_id", "line_no", "text", F.unix_micros("delivered_at").alias("delivered"))
+    texts = lines.groupBy("track_id").applyInPandasWithState(
         _update_track, _TEXT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return texts.withColumn("consumed_until", F.timestamp_micros("consumed_until"))
 
 
 def scored_updates(texts: DataFrame, model: GenreModel) -> DataFrame:
@@ -129,63 +102,38 @@ def scored_updates(texts: DataFrame, model: GenreModel) -> DataFrame:
 
 
 class CatalogScorer:
-    """The score table and progress log of incremental catalogue scoring."""
+    """The score table of incremental catalogue scoring: every run's scores."""
 
-    def __init__(
-        self, spark: SparkSession, model: GenreModel, catalog: DataFrame, state_dir: str, num_buckets: int = 64
-    ):
+    def __init__(self, spark: SparkSession, catalog: DataFrame, state_dir: str):
         self.spark = spark
-        self.catalog = catalog.select("track_id")
-        self.model = model
-        self.num_buckets = num_buckets
-        base = state_dir.rstrip("/")
-        self.scores_path = f"{base}/scores"
-        self.progress_path = f"{base}/progress"
+        self.catalog = catalog.select("track_id").distinct()
+        self.scores_path = f"{state_dir.rstrip('/')}/scores"
+
+    def history(self) -> DataFrame:
+        """Scores of all runs, also of tracks outside the catalogue."""
+        return self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path)
 
     def scores(self) -> DataFrame:
         """The current scores of the catalogue's tracks."""
-        scores = self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).drop("bucket")
-        return scores.join(self.catalog, "track_id", "left_semi")
+        known = self.history().join(self.catalog, "track_id", "left_semi")
+        newest = known.groupBy("track_id").agg(F.max_by(F.struct(*SCORES), "run").alias("newest"))
+        return newest.select("track_id", "newest.*")
 
     def progress(self) -> DataFrame:
-        """One row per completed run: latest delivery consumed, tracks rescored."""
-        return self.spark.read.parquet(self.progress_path)
-
-    def _overwrite_partitions(self, df: DataFrame, path: str, *cols: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-
-    def merge(self, fresh: DataFrame, run_id: int) -> None:
-        """Merge one run's rescored tracks into the score table."""
-        fresh = fresh.withColumn("bucket", _bucket(self.num_buckets)).persist()
-        stats = fresh.agg(
-            F.max("consumed_until").alias("consumed_until"),
-            F.collect_set("bucket").alias("buckets"),
-        ).first()
-        n_tracks = fresh.join(self.catalog, "track_id", "left_semi").count()
-        # At most num_buckets values reach the driver.
-        buckets = sorted(stats["buckets"] or [])
-        if buckets:
-            old = self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).where(F.col("bucket").isin(buckets))
-            kept = old.join(fresh.select("track_id"), "track_id", "left_anti")
-            merged = kept.unionByName(fresh.drop("consumed_until"))
-            # Dynamic overwrite stages the new files and swaps the touched
-            # bucket folders at commit, so reading them here is safe.
-            self._overwrite_partitions(merged, self.scores_path, "bucket")
-        progress = self.spark.createDataFrame(
-            [(stats["consumed_until"], n_tracks, run_id)],
-            "consumed_until timestamp, n_tracks_rescored bigint, run bigint",
+        """One row per completed run: latest delivery consumed, and tracks of
+        the catalogue that were rescored."""
+        tracks = self.history().groupBy("run", "track_id").agg(F.max("consumed_until").alias("consumed_until"))
+        return tracks.join(self.catalog.withColumn("known", F.lit(1)), "track_id", "left").groupBy("run").agg(
+            F.max("consumed_until").alias("consumed_until"), F.count("known").alias("n_tracks_rescored")
         )
-        self._overwrite_partitions(progress, self.progress_path, "run")
-        fresh.unpersist()
 
-    def ensure_tables(self) -> None:
-        """Create an empty score table on the first start."""
-        try:
-            self.spark.read.schema(SCORE_SCHEMA).parquet(self.scores_path).limit(1).collect()
-        except Exception:
-            self.spark.createDataFrame([], SCORE_SCHEMA).write.mode("append").partitionBy("bucket").parquet(
-                self.scores_path
-            )
+    def add(self, fresh: DataFrame, run: int) -> None:
+        """Add the scores of one run."""
+        fresh.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self.scores_path)
+
+    def ensure_table(self) -> None:
+        """Make the score table readable before the first run."""
+        self.spark.createDataFrame([], SCORE_SCHEMA).write.mode("append").partitionBy("run").parquet(self.scores_path)
 
 
 def score_catalog_incremental(
@@ -196,7 +144,6 @@ def score_catalog_incremental(
     state_dir: str,
     checkpoint_dir: str,
     files_per_run: int = 1,
-    num_buckets: int = 64,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, CatalogScorer]:
     """Start the incremental scoring stream over lyric-line files.
@@ -204,10 +151,10 @@ def score_catalog_incremental(
     With one file per day of deliveries and ``files_per_run=1``, each run
     consumes one day.
     """
-    scorer = CatalogScorer(spark, model, catalog, state_dir, num_buckets)
-    scorer.ensure_tables()
+    scorer = CatalogScorer(spark, catalog, state_dir)
+    scorer.ensure_table()
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_run).parquet(lines_source)
     updates = scored_updates(updated_track_texts(lines), model)
-    writer = updates.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(scorer.merge)
+    writer = updates.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(scorer.add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), scorer

@@ -237,16 +237,10 @@ def _strict_lyrics(body):
     def no_constants(name):
         raise ValueError(name)
 
-    def unique_keys(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
     if body is None:
         return None
     try:
-        value = json.loads(body, parse_constant=no_constants, object_pairs_hook=unique_keys)
+        value = json.loads(body, parse_constant=no_constants)
     except ValueError:
         return None
     if isinstance(value, dict) and isinstance(value.get("lyrics"), str):

@@ -67,7 +67,7 @@ def test_incremental_catalog_equals_full(spark, scratch, sf001):
     for i, rows in enumerate((run1, run2, run3)):
         _write_file(spark, rows, schema, scratch, f"run{i}", 1_700_000_000 + i)
         q, scorer = C.score_catalog_incremental(
-            spark, model, catalog, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt", num_buckets=2
+            spark, model, catalog, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
         )
         q.awaitTermination()
     got = scorer.scores()
@@ -80,9 +80,15 @@ def test_incremental_catalog_equals_full(spark, scratch, sf001):
     assert [r["n_tracks_rescored"] for r in progress] == [1, 2, 2]
     assert progress[-1]["consumed_until"] == T0 + dt.timedelta(days=2)
 
+    # A run that is repeated after a stop adds nothing to the result.
+    before = scorer.scores().collect()
+    scorer.add(scorer.history().where("run = 1").drop("run"), 1)
+    assert sorted(scorer.scores().collect()) == sorted(before)
+    assert scorer.progress().orderBy("run").collect() == progress
+
     # A track added after its lines arrived scores as in full scoring.
     grown = catalog.union(spark.createDataFrame([(9,)], "track_id long"))
-    got = C.CatalogScorer(spark, model, grown, f"{scratch}/state", 2).scores().where("track_id = 9")
+    got = C.CatalogScorer(spark, grown, f"{scratch}/state").scores().where("track_id = 9")
     want = score_track_texts(assemble_track_text(lines).select("track_id", "text"), model).where("track_id = 9")
     assert got.count() == 1 and got.exceptAll(want).count() == 0
 
