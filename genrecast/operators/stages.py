@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from genrecast.functions import text as T
 from genrecast.functions.stemming import with_stems
 from genrecast.operators import ids, tokens
-from genrecast.vocabulary import ENGLISH_STOP_WORDS
+from genrecast.vocabulary import ENGLISH_STOP_WORDS, GENRES
 
 
 class _ColumnStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -51,10 +51,20 @@ class LyricsTokenizer(_ColumnStage):
 
 
 class StopWordFilter(_ColumnStage):
-    """Drop English stop words (hashed set lookup); order and repeats stay."""
+    """Drop stop words (hashed set lookup); order and repeats stay. The words,
+    English ones unless given, are saved with the stage."""
+
+    stopWords = Param(Params._dummy(), "stopWords", "words to drop", TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, inputCol: str | None = None, outputCol: str | None = None, stopWords: list[str] | None = None):
+        given = self._input_kwargs
+        super().__init__()
+        self._set(**{"stopWords": list(ENGLISH_STOP_WORDS), **{k: v for k, v in given.items() if v is not None}})
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.getOutputCol(), T.remove_stop_words(self.getInputCol(), ENGLISH_STOP_WORDS))
+        words = self.getOrDefault(self.stopWords)
+        return df.withColumn(self.getOutputCol(), T.remove_stop_words(self.getInputCol(), words))
 
 
 class Porter2Stemmer(_ColumnStage):
@@ -118,19 +128,37 @@ class PassageGrouper(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     idCol = Param(Params._dummy(), "idCol", "document id column", TypeConverters.toString)
     rowCol = Param(Params._dummy(), "rowCol", "row number column", TypeConverters.toString)
     size = Param(Params._dummy(), "size", "rows per passage, at least 1", TypeConverters.toInt)
+    labelCol = Param(Params._dummy(), "labelCol", "label kept from a passage's first row", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, idCol: str = "id", rowCol: str = "row_number", size: int = 1):
+    def __init__(self, idCol: str = "id", rowCol: str = "row_number", size: int = 1, labelCol: str | None = None):
         super().__init__()
         self._setDefault(idCol="id", rowCol="row_number", size=1)
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return tokens.group_passages(
-            df, self.getOrDefault(self.idCol), self.getOrDefault(self.rowCol), "sentence", self.getOrDefault(self.size)
+            df, self.getOrDefault(self.idCol), self.getOrDefault(self.rowCol), "sentence", self.getOrDefault(self.size),
+            self.getOrDefault(self.labelCol) if self.isDefined(self.labelCol) else None,
         )
 
 
+class ClassNamer(_ColumnStage):
+    """Name the predicted class; the names are saved with the stage."""
+
+    labels = Param(Params._dummy(), "labels", "class names in class order", TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, inputCol: str = "prediction", outputCol: str = "top_class", labels: list[str] | None = None):
+        given = self._input_kwargs
+        super().__init__()
+        self._set(**{"inputCol": inputCol, "outputCol": outputCol, **{k: v for k, v in given.items() if v is not None}})
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        names = F.array(*map(F.lit, self.getOrDefault(self.labels)))
+        return df.withColumn(self.getOutputCol(), F.get(names, F.col(self.getInputCol()).cast("int")))
+
+
 def feature_stages(text_col: str = "lyrics", num_features: int = 5000, features_col: str = "features") -> list:
     """Row-local stages from raw text to hashed term counts."""
     return [
@@ -146,19 +174,19 @@ def genre_pipeline(
     text_col: str = "lyrics",
     num_features: int = 5000,
     hidden=(100, 50),
-    n_classes: int = 8,
+    labels=GENRES,
     block_size: int = 128,
     max_iter: int = 100,
     tol: float = 1e-6,
     seed: int = 1234,
     label_col: str = "label",
 ) -> Pipeline:
-    """Features and network as one Spark ML pipeline."""
+    """Features, network and class names as one Spark ML pipeline."""
     mlp = MultilayerPerceptronClassifier(
-        featuresCol="features", labelCol=label_col, layers=[num_features, *hidden, n_classes],
+        featuresCol="features", labelCol=label_col, layers=[num_features, *hidden, len(labels)],
         blockSize=block_size, maxIter=max_iter, tol=tol, seed=seed,
     )
-    return Pipeline(stages=[*feature_stages(text_col, num_features), mlp])
+    return Pipeline(stages=[*feature_stages(text_col, num_features), mlp, ClassNamer(labels=list(labels))])
 
 
 def usable_for_fit(df: DataFrame, label_col: str = "label", text_col: str = "lyrics") -> DataFrame:
@@ -169,11 +197,10 @@ def usable_for_fit(df: DataFrame, label_col: str = "label", text_col: str = "lyr
 
 
 def fit_text_classifier(
-    df: DataFrame, labels=None, text_col: str = "lyrics", label_col: str = "label", **params
+    df: DataFrame, labels=GENRES, text_col: str = "lyrics", label_col: str = "label", **params
 ):
     """Fit features and network as one pipeline on every usable row of
     ``df`` (known label, at least one token); returns the PipelineModel."""
-    n_classes = len(labels) if labels is not None else 8
-    return genre_pipeline(text_col=text_col, n_classes=n_classes, label_col=label_col, **params).fit(
+    return genre_pipeline(text_col=text_col, labels=labels, label_col=label_col, **params).fit(
         usable_for_fit(df, label_col, text_col)
     )

@@ -56,7 +56,7 @@ def usable_rows(songs: DataFrame) -> DataFrame:
     text chain is not evaluated a second time inside the filter.
     """
     labelled = labelled_tokens(songs).where((F.col("label") != -1) & F.col("lyrics").isNotNull())
-    return stem_frame(labelled, "filtered", "stems").where(F.size("filtered") > 0)
+    return stem_frame(labelled.drop("genre", "lyrics"), "filtered", "stems").where(F.size("filtered") > 0)
 
 
 # ---- DuckDB fragments -------------------------------------------------------

@@ -188,13 +188,12 @@ def stem_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per row: words after tokenizing, kept tokens, and distinct stems."""
     df = _songs(spark, tables_dir).select("song_id", "lyrics")
-    df = df.withColumn("words", T.tokenize(T.clean_text("lyrics"))).withColumn(
-        "filtered", T.remove_stop_words("words")
-    ).drop("lyrics")
+    df = df.select("song_id", T.tokenize(T.clean_text("lyrics")).alias("words"))
+    df = df.select("song_id", F.size("words").alias("n_words"), T.remove_stop_words("words").alias("filtered"))
     df = with_stems(df, "filtered", "stems")
     return df.select(
         "song_id",
-        F.size("words").alias("n_words"),
+        "n_words",
         F.size("filtered").alias("n_kept"),
         F.size(F.array_distinct("stems")).alias("n_distinct_stems"),
     ).select(
@@ -248,8 +247,7 @@ def hash_term_counts(spark: SparkSession, tables_dir: str, width: int = FE.DEFAU
 
 def hash_bucket_load(spark: SparkSession, tables_dir: str, width: int = FE.DEFAULT_WIDTH) -> DataFrame:
     """Distinct stems and occurrences per hash bucket of the vocabulary."""
-    stems = FE.with_stems(_songs(spark, tables_dir).select("lyrics"), "lyrics").select(F.explode("stems").alias("stem"))
-    per_stem = stems.groupBy("stem").agg(F.count(F.lit(1)).alias("n"))
+    per_stem = stem_vocabulary(spark, tables_dir).groupBy("stem").agg(F.sum("n_occurrences").alias("n"))
     bucketed = FE.bucket_of(per_stem, "stem", width)
     return bucketed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n_stems"), F.sum("n").cast("bigint").alias("n_occurrences")

@@ -8,7 +8,7 @@ scoring the corpus is then a single map stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
@@ -92,6 +92,12 @@ def model_class_confusion(spark: SparkSession, tables_dir: str, name: str = SMAL
     )
 
 
+def utc_week(time_col: str) -> Column:
+    """Start of a time's week in UTC, whatever the session's time zone."""
+    zone = F.current_timezone()
+    return F.from_utc_timestamp(F.date_trunc("week", F.to_utc_timestamp(time_col, zone)), zone)
+
+
 def genre_share_by_ingest_week(spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL) -> DataFrame:
     """Share of each predicted genre among scorable corpus rows per week of
     ``ingested_at`` (weeks start on Monday, UTC), to watch how the corpus and
@@ -102,7 +108,7 @@ def genre_share_by_ingest_week(spark: SparkSession, tables_dir: str, name: str =
     """
     model = saved_model(spark, tables_dir, name)
     songs = table(spark, tables_dir, "songs", row_local=True).select("song_id", "lyrics", "ingested_at")
-    scored = scoring.score_text(songs.withColumn("week", F.date_trunc("week", "ingested_at")), "lyrics", model)
+    scored = scoring.score_text(songs.select("song_id", "lyrics", utc_week("ingested_at").alias("week")), "lyrics", model)
     counts = (
         scored.where(F.col("status") == "ok")
         .select("week", F.col("prediction").cast("int").alias("predicted"))

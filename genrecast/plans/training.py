@@ -20,10 +20,11 @@ from genrecast.operators import features as FE
 from genrecast.operators import scoring, split
 from genrecast.operators.training import train_genre_model
 from genrecast.plans.catalog import catalog_scores
-from genrecast.plans.common import table
+from genrecast.plans.common import spread
 from genrecast.plans.corpus import usable_features
-from genrecast.session import checkpoint_root, work_dir
+from genrecast.session import checkpoint_root
 from genrecast.sources import models as store
+from genrecast.sources.corpus import CORPUS_TEXT_COLUMNS, read_corpus_csv
 
 WIDTH = FE.DEFAULT_WIDTH
 HIDDEN = (100, 50)
@@ -118,11 +119,10 @@ def fit_and_score_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_scores(spark, tables_dir, model).select("track_id", "status", "top_class")
 
 
-def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """The training entry point over the ``songs`` table of ``tables_dir``:
-    see :func:`train_evaluate_save_corpus`."""
-    songs = table(spark, tables_dir, "songs", row_local=True).select("song_id", "genre", "lyrics")
-    return train_evaluate_save_corpus(songs, model_path or work_dir(spark, "trained-model"))
+def train_evaluate_save(spark: SparkSession, csv_path: str, model_path: str) -> DataFrame:
+    """The training entry point: read the corpus export (header CSV files) and
+    train on it, see :func:`train_evaluate_save_corpus`."""
+    return train_evaluate_save_corpus(spread(read_corpus_csv(spark, csv_path, CORPUS_TEXT_COLUMNS)), model_path)
 
 
 def train_evaluate_save_corpus(corpus: DataFrame, model_path: str, text_col: str = "lyrics", genre_col: str = "genre") -> DataFrame:
@@ -135,36 +135,31 @@ def train_evaluate_save_corpus(corpus: DataFrame, model_path: str, text_col: str
     fails the job). Returns one row of counts and the accuracy.
     """
     spark = corpus.sparkSession
-    songs = corpus.select("song_id", F.col(genre_col).alias("genre"), F.col(text_col).alias("lyrics"))
-    prepared = songs.withColumn("label", T.encode_labels("genre")).withColumn("filtered", T.filtered_tokens("lyrics"))
+    songs = corpus.select(T.encode_labels(genre_col).alias("label"), F.col(text_col).alias("text"))
+    songs = songs.withColumn("filtered", T.filtered_tokens("text"))
     reason = (
         F.when(F.col("label") == -1, "unlabelled")
-        .when(F.col("lyrics").isNull(), "no_text")
+        .when(F.col("text").isNull(), "no_text")
         .when(F.size("filtered") == 0, "no_tokens")
         .otherwise("used")
     )
-    prepared = prepared.withColumn("reason", reason).select("song_id", "label", "reason", "filtered")
-    # One pass over the text: stem every row once, keep the result, and take
-    # both the per-reason counts and the usable rows from it.
-    stemmed = materialize(with_stems(prepared, "filtered"))
-    counts = {r["reason"]: r["n"] for r in stemmed.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-    usable = FE.hash_term_counts(stemmed.where(F.col("reason") == "used"), "stems", WIDTH, vector_col="features")
-    feats = materialize(usable.select("song_id", "label", "indices", "values", "features"))
-    stemmed.unpersist()
+    tokens = F.coalesce("filtered", F.array().cast("array<string>")).alias("filtered")
+    stemmed = with_stems(songs.select("label", reason.alias("reason"), tokens), "filtered")
+    rows = FE.hash_term_counts(stemmed, "stems", WIDTH, vector_col="features")
+    rows = split.random_split(rows.select("label", "reason", "indices", "values", "features"), (0.8, 0.2), SEED)
+    # The text is processed once: counts, sides and both fits use the stored rows.
+    rows = materialize(rows)
     try:
-        sided = materialize(split.random_split(feats, (0.8, 0.2), SEED))
-        try:
-            train = sided.where(F.col("side") == "train")
-            test = sided.where(F.col("side") == "test")
-            model, _ = _fit(train)
-            acc = scoring.accuracy(scoring.score_features(test, model)).first()
-            n_train = train.count()
-        finally:
-            sided.unpersist()
-        full, _ = _fit(feats, name="genre_mlp")
+        counts = {r["reason"]: r["n"] for r in rows.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+        used = rows.where(F.col("reason") == "used")
+        train = used.where(F.col("side") == "train")
+        model, _ = _fit(train)
+        acc = scoring.accuracy(scoring.score_features(used.where(F.col("side") == "test"), model)).first()
+        n_train = train.count()
+        full, _ = _fit(used)
         store.save_model(spark, full, model_path)
     finally:
-        feats.unpersist()
+        rows.unpersist()
     n_used = counts.get("used", 0)
     row = (
         sum(counts.values()), counts.get("unlabelled", 0), counts.get("no_text", 0), counts.get("no_tokens", 0),

@@ -73,6 +73,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/genrecast/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The newest complete output under ``path``, see :func:`new_version`."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise ValueError(f"{path}: no complete output")
+    return max(status.getPath().getParent().toString() for status in found)
+
+
 def new_version(path: str) -> str:
     """A new, sortable sub-folder of ``path`` for one run's output.
 

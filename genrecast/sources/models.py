@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.operators.network import GenreModel, weight_count
+from genrecast.operators.network import MAX_BROADCAST_WEIGHTS, GenreModel, weight_count
 from genrecast.session import new_version
 
 MODEL_COLUMNS = "model_id bigint, name string, layers array<int>, num_features int, labels array<string>, block_size int, max_iter int, seed bigint, saved_at timestamp"
@@ -59,6 +59,8 @@ def load_model_from_tables(models: DataFrame, weights: DataFrame, name: str) ->
     if layers[0] != m["num_features"]:
         raise ValueError(f"model {name}: layers start with {layers[0]}, num_features is {m['num_features']}")
     expected = weight_count(layers)
+    if expected > MAX_BROADCAST_WEIGHTS:
+        raise ValueError(f"model {name}: {expected} weights are too many to send to every worker")
     w = _check_and_collect(weights, m["model_id"], expected, name)
     return GenreModel(
         layers=layers,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.session import new_version
+from genrecast.session import new_version, newest_version
 
 
 def response_json(id_col: str, labels, probability_col: str = "probability") -> F.Column:
@@ -25,9 +25,10 @@ def write_responses_json(df: DataFrame, id_col: str, labels, path: str, probabil
 
 
 def read_responses_json(spark: SparkSession, path: str, labels) -> DataFrame:
-    """Read responses back: id, keys in written order, probabilities in that order."""
+    """The responses last written under ``path``: id, keys in written order,
+    probabilities in that order."""
     schema = "id bigint, " + ", ".join(f"`{name}` double" for name in labels)
-    raw = spark.read.text(path)
+    raw = spark.read.text(newest_version(spark, path))
     parsed = raw.select(F.json_object_keys("value").alias("keys"), F.from_json("value", schema).alias("o"))
     return parsed.select(
         F.col("o.id").alias("id"),

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from genrecast.session import new_version
 from genrecast.sources import models as store
+from genrecast.sources.responses import read_responses_json, write_responses_json
 
 ALONE = """
 import sys
@@ -35,3 +36,10 @@ def test_workers_get_the_package(scratch):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     run = subprocess.run([sys.executable, "-c", ALONE, root], cwd=scratch, env=env, capture_output=True, text=True, timeout=120)
     assert "rows 1" in run.stdout, run.stderr[-2000:]
+
+
+def test_readers_find_only_the_newest_responses(spark, scratch):
+    for number in (1, 2):
+        rows = spark.createDataFrame([(number, [0.25, 0.75])], "id long, probability array<double>")
+        write_responses_json(rows, "id", ["a", "b"], scratch)
+    assert [tuple(r) for r in read_responses_json(spark, scratch, ["a", "b"]).collect()] == [(2, ["id", "a", "b"], [0.25, 0.75])]

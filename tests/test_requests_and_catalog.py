@@ -22,6 +22,9 @@ def test_request_statuses(spark):
         ('{"lyrics": " \\t "}', "blank", " \t "),
         ('{"lyrics": "!!!"}', "ok", "!!!"),
         ('  {"lyrics":\n "caf\\u00e9"}\n', "ok", "café"),
+        ('{"a": 1, "a": 2, "lyrics": "night"}', "ok", "night"),
+        ('{"lyrics": "first", "lyrics": "last"}', "ok", "last"),
+        ('{"a": NaN, "lyrics": "night"}', "invalid", None),
         ("{}", "invalid", None),
         ('{"lyrics": null}', "invalid", None),
         ('{"lyrics": 5}', "invalid", None),

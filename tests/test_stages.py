@@ -11,6 +11,7 @@ from genrecast.functions import text as T
 from genrecast.operators import features as FE
 from genrecast.operators import stages as S
 from genrecast.sources import models as store
+from genrecast.vocabulary import ENGLISH_STOP_WORDS, GENRES
 
 
 def test_feature_stages_equal_featurize(spark, sf001):
@@ -32,9 +33,18 @@ def test_pipeline_round_trip(spark, sf001, scratch):
     a = fitted.transform(train).select("song_id", vector_to_array("probability").alias("p"))
     b = again.transform(train).select("song_id", vector_to_array("probability").alias("p"))
     assert a.exceptAll(b).count() == 0
+    named = again.transform(train).select(T.label_name(F.col("prediction").cast("int"), GENRES).alias("want"), "top_class")
+    assert named.where("want <=> top_class").count() == train.count()
+    assert again.stages[2].getOrDefault("stopWords") == list(ENGLISH_STOP_WORDS)
     assert [type(s).__name__ for s in again.stages][:4] == ["LyricsCleaner", "LyricsTokenizer", "StopWordFilter", "Porter2Stemmer"]
 
 
+def test_passages_keep_the_label_of_their_first_row(spark):
+    rows = spark.createDataFrame([("a", 1, "x", 2.0), ("a", 2, "y", 5.0)], "id string, row_number long, sentence string, label double")
+    passage = S.PassageGrouper(size=2, labelCol="label").transform(rows).first()
+    assert (passage["tokens"], passage["label"]) == (["x", "y"], 2.0)
+
+
 def test_token_table_stages(spark):
     df = spark.createDataFrame([("a", ["x", "y"]), ("b", ["z"])], "id string, stems array<string>")
     numbered = S.RowNumberer(idCol="id").transform(df)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from genrecast.operators import scoring
 from genrecast.operators.training import train_genre_model
-from genrecast.plans.corpus import usable_features
+from genrecast.plans import training
+from genrecast.plans.corpus import corpus_quarantine, usable_features
+from genrecast.sources.corpus import CORPUS_TEXT_COLUMNS, NULL_MARKER
+from genrecast.sources.models import load_model
 
 
 def test_small_network_learns(spark, sf001):
@@ -28,3 +31,34 @@ def test_small_network_learns(spark, sf001):
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     assert acc > majority
     feats.unpersist()
+
+
+def test_training_jobs_agree_on_the_rows(spark, sf0001):
+    """Counts are exact; learned values follow what training promises."""
+    feats = usable_features(spark, sf0001, 512)
+    sides = {r["side"]: r["count"] for r in feats.groupBy("side").count().collect()}
+    result = training.evaluate_trained_model(spark, sf0001).first()
+    assert (result["n_train"], result["n_test"]) == (sides["train"], sides["test"])
+    assert 0 <= result["accuracy"] <= 1
+    weights = training.train_mlp(spark, sf0001)
+    assert weights.select("pos").distinct().count() == weights.count() == 5001 * 100 + 101 * 50 + 51 * 8
+    losses = [r["loss"] for r in training.mlp_training_loss(spark, sf0001).orderBy("iteration").collect()]
+    assert losses and all(b <= a + 1e-12 for a, b in zip(losses, losses[1:]))
+    fitted = training.fit_text_classifier(spark, sf0001)
+    assert fitted.count() == sum(sides.values())
+    tracks = training.fit_and_score_catalog(spark, sf0001)
+    assert tracks.count() == spark.read.parquet(f"{sf0001}/catalog_tracks.parquet").count()
+    assert tracks.where("(status = 'ok') != (top_class IS NOT NULL)").count() == 0
+
+
+def test_training_from_an_export(spark, sf0001, scratch):
+    songs = spark.read.parquet(f"{sf0001}/songs.parquet")
+    songs.select(*[F.col(c).cast("string") for c in CORPUS_TEXT_COLUMNS]).write.options(
+        header=True, quoteAll=True, escape='"', nullValue=NULL_MARKER, emptyValue="").csv(f"{scratch}/export")
+    row = training.train_evaluate_save(spark, f"{scratch}/export", f"{scratch}/model").first()
+    reasons = {r["reason"]: r["count"] for r in corpus_quarantine(spark, sf0001).groupBy("reason").count().collect()}
+    assert row["n_rows"] == songs.count()
+    assert [row[f"n_{r}"] for r in ("unlabelled", "no_text", "no_tokens")] == [
+        reasons.get(r, 0) for r in ("unlabelled", "no_text", "no_tokens")]
+    assert row["n_used"] == row["n_train"] + row["n_test"] == row["n_rows"] - sum(reasons.values())
+    assert load_model(spark, f"{scratch}/model").layers == (5000, 100, 50, 8)
