@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from genrecast.functions import text as T
 from genrecast.operators import scoring, split, stages
+from genrecast.plans.models import utc_week
 from genrecast.sources import corpus as C
 from genrecast.sources import models as store
 
@@ -38,3 +39,14 @@ def test_predict_dispatch_and_pipeline_fit(spark, sf001):
     fitted = stages.fit_text_classifier(labelled, num_features=128, hidden=(4,), max_iter=3)
     out = scoring.predict(fitted, stages.usable_for_fit(labelled))
     assert out.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_weeks_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Monday 2025-01-06, one hour after midnight in UTC, is still Sunday in New York.
+        week = spark.sql("SELECT timestamp'2025-01-06 01:00:00Z' AS t").select(utc_week("t").cast("long")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert week == 1736121600
