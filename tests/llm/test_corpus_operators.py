@@ -170,6 +170,17 @@ def test_ngram_base_scores(odd_rows, no_rows):
     assert ngrams.score_texts(no_rows, F.lit(True)).count() == 0
 
 
+def test_ngram_pairs_count_in_any_corpus(spark):
+    """Two pairs that occur twice among 2.4 million other tokens are learnt."""
+    filler = " ".join(f"w{i % 1000}" for i in range(300_000))
+    rows = [(i, filler) for i in range(8)] + [(8, "rare pair"), (9, "rare pair"), (10, "pair rare")]
+    found = by_id(ngrams.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 10))
+    assert found[8]["base_score"] == pytest.approx(found[10]["base_score"])
+    given = [(2 - 0.5) / 10, (2 - 0.5) / 2, (2 - 0.5) / 2]
+    assert found[8]["score"] == pytest.approx(sum(map(math.log10, given)))
+    assert found[10]["score"] < found[8]["score"] - 5
+
+
 def test_elias_fano_access_and_successor():
     draw = np.random.default_rng(2)
     for size in (1, 7, 3000):
