@@ -8,8 +8,10 @@ also know an insult with an ending that they never saw.
 
 Toxic texts are ordinary prose with some toxic expressions in it. Their
 likelihood therefore mixes both models, and a text's evidence is the
-difference of the two log-likelihoods over its distinct words, normalised by
-their number. A logistic curve turns it into a probability.
+difference of the two log-likelihoods, normalised by the number of words. It is
+taken over all words, as long texts repeat their toxic expressions, and over
+distinct ones, as repeated lines would hide an expression; the stronger counts.
+A logistic curve turns it into a probability.
 """
 
 from __future__ import annotations
@@ -36,9 +38,9 @@ REMEMBERED = 300_000
 _SPACED = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
 
 
-def words_of(text: bytes) -> set[bytes]:
-    """Distinct lower-cased (A-Z) words; ASCII punctuation parts words."""
-    return set(text.lower().translate(_SPACED).split())
+def words_of(text: bytes) -> list[bytes]:
+    """All lower-cased (A-Z) words; ASCII punctuation parts words."""
+    return text.lower().translate(_SPACED).split()
 
 
 class ToxicityModel:
@@ -109,15 +111,17 @@ class ToxicityModel:
         found, known = [], self.known
         for text in texts(column):
             words = words_of(text)
-            total = 0.0
-            for word in words:
+            once = total = 0.0
+            distinct = Counter(words)
+            for word, n in distinct.items():
                 value = known.get(word)
                 if value is None:
                     if len(known) >= REMEMBERED:
                         known.clear()
                     value = known[word] = self.word_evidence(word)
-                total += value
-            found.append(total / (len(words) + EXTRA_WORDS))
+                once += value
+                total += n * value
+            found.append(max(total / (len(words) + EXTRA_WORDS), once / (len(distinct) + EXTRA_WORDS)))
         return np.array(found, np.float64)
 
     def score(self, column: pa.Array) -> np.ndarray:
@@ -144,15 +148,15 @@ def train(
 ) -> ToxicityModel:
     """Learn label 1 (toxic) against 0 from a sample of labelled texts.
 
-    Two thirds of the sample give the counts, summed by word in Spark, the
-    rest the logistic curve. Without texts of both labels, all score 0.5.
+    Two thirds of the sample give the counts, of texts that have a word, summed
+    in Spark, the rest the logistic curve. Without texts of both labels, all score 0.5.
     """
     sample = labelled_sample(documents, labels, label_col, learn, rows_per_label)
     for_curve = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
 
     @F.arrow_udf("array<binary>")
     def split(column: pa.Array) -> pa.Array:
-        return pa.array([list(words_of(text)) for text in texts(column)], pa.list_(pa.binary()))
+        return pa.array([list(set(words_of(text))) for text in texts(column)], pa.list_(pa.binary()))
 
     toxic = F.col("label") == 1
     words = sample.where(~for_curve).select(toxic.cast("int").alias("toxic"), F.explode(split("text")).alias("word"))

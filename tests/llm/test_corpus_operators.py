@@ -181,6 +181,24 @@ def test_ngram_pairs_count_in_any_corpus(spark):
     assert found[10]["score"] < found[8]["score"] - 5
 
 
+def test_long_toxic_texts_are_found(spark):
+    """Random words with made-up insults, a fortieth of all words at any length."""
+    draw = random.Random(5)
+
+    def text(size, toxic):
+        words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(4, 9))) for _ in range(size)]
+        for at in range(0, size if toxic else 0, 40):
+            words[at] = draw.choice(["zwabbgock", "kvuzzhead", "qoggwit"])
+        return " ".join(words)
+
+    rows = [(i, text(120, i % 2), i % 2) for i in range(300)]
+    rows += [(i, text(size, i % 2), i % 2) for i, size in enumerate([120, 120, 8000, 8000], 1000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(documents.select("doc_id", "text"), documents.select("doc_id", "toxic"), "toxic", F.col("doc_id") < 1000)
+    found = by_id(documents.where("doc_id >= 1000").select("doc_id", toxicity.toxicity_score("text", model).alias("score")))
+    assert [found[i]["score"] >= 0.7 for i in range(1000, 1004)] == [False, True, False, True]
+
+
 def test_elias_fano_access_and_successor():
     draw = np.random.default_rng(2)
     for size in (1, 7, 3000):
