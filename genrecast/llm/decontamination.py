@@ -82,9 +82,9 @@ def windows_of(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "t
 
     ``near`` has the words of all windows that contain the fingerprint, which
     starts at its word ``at``. An item of fewer than 10 words is one window of
-    that length and its own fingerprint. Items without id or words give none.
+    that length and its own fingerprint. Items without words give none.
     """
-    items = benchmark.where(F.col(id_col).isNotNull()).select(
+    items = benchmark.select(
         F.col(id_col).cast("string").alias("item_id"), words_of(F.col(text_col)).alias("words")
     )
     items = items.where(F.size("words") > 0).withColumn("length", F.least(F.lit(WINDOW), F.size("words")))
@@ -125,7 +125,7 @@ def _hits(texts: DataFrame, windows: DataFrame, short_lengths: list[int]) -> Dat
             F.slice("words", F.greatest(F.lit(0), first + s) + 1, F.col("length")) == F.slice("near", s + 1, F.col("length"))
         )), lambda s: first + s)
 
-    shared = found.where(is_text | F.col("item_id").isNotNull()).select(
+    shared = found.where(is_text | F.col("near").isNotNull()).select(
         "key", F.when(is_text, F.size("words")).alias("n_words"), "item_id", "length",
         F.when(~is_text, F.flatten(F.transform(at, starts_at))).alias("starts"),
     )
@@ -141,6 +141,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     ``items`` has the sorted ids, as text, of the items with a window in the
     document, ``hits`` the positions of the document's words in such windows.
+    An item without id gives hits but isn't in ``items``.
     A null text has no words. Rows that repeat an id with the same text give
     equal rows.
     """

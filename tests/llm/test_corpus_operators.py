@@ -226,3 +226,9 @@ def test_classifiers_on_held_out_rows(spark, sf001, odd_rows, no_rows):
     assert {tuple(r) for r in odd_rows.select(*scores).collect()} == {(0.5, 0.5)}
     unknown = language.identify("text", language.train(no_rows.withColumn("lang", F.lit("x")), F.lit(True)))
     assert {r[0]["lang"] for r in odd_rows.select(unknown).collect()} == {"und"}
+
+
+def test_passages_of_items_without_id_are_hits(spark, odd_rows):
+    items = spark.createDataFrame([(None, prose(1, 80))], "item_id long, text string")
+    found = by_id(decontamination.find_passages(odd_rows, items))
+    assert len(found[5]["hits"]) == found[5]["n_words"] and found[5]["items"] == [] and not found[4]["hits"]
