@@ -20,9 +20,10 @@ from genrecast.session import work_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.7."""
+    """Drop documents that the quality classifier scores below 0.7. Without
+    labels to learn from, all are kept."""
     model = quality.train(docs, table(spark, tables_dir, "labels"), "quality", ~in_fold("doc_id", 4, 2))
-    return docs.where(quality.quality_score("text", model) >= 0.7)
+    return docs.where(quality.quality_score("text", model) >= 0.7) if model.can_tell else docs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

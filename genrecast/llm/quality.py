@@ -61,6 +61,11 @@ class Trees(NamedTuple):
     leaf: np.ndarray
     start: float
 
+    @property
+    def can_tell(self) -> bool:
+        """Whether texts can differ in score; not if there was nothing to learn from."""
+        return bool(self.leaf.any())
+
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of statistics."""
         tree = np.arange(len(self.feature))

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from genrecast.llm import bpe, decontamination, language, ngrams, quality, rules, simhash, token_files, toxicity, warc
 from genrecast.session import work_dir
 
@@ -232,3 +233,8 @@ def test_passages_of_items_without_id_are_hits(spark, odd_rows):
     items = spark.createDataFrame([(None, prose(1, 80))], "item_id long, text string")
     found = by_id(decontamination.find_passages(odd_rows, items))
     assert len(found[5]["hits"]) == found[5]["n_words"] and found[5]["items"] == [] and not found[4]["hits"]
+
+
+def test_without_labels_all_documents_are_kept(spark, odd_rows, scratch):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, odd_rows, scratch).count() == len(ODD)
