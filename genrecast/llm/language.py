@@ -19,6 +19,8 @@ from genrecast.llm.common import in_fold, table, texts
 
 UNDETERMINED = "und"
 LEVEL = 5
+#: Longer texts are compressed in blocks, as a dictionary saves only so many bytes.
+BLOCK_BYTES = 1 << 18
 _LETTER = re.compile(r"[^\W\d_]")
 _SPACED = bytes(32 if b < 128 and not chr(b).isalpha() else b for b in range(256))
 
@@ -83,7 +85,8 @@ class LanguageModel:
         if not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0, 0.0
         content = plain(text)
-        sizes = [len(c.compress(content)) for c in self.compressors]
+        blocks = [content[at : at + BLOCK_BYTES] for at in range(0, max(1, len(content)), BLOCK_BYTES)]
+        sizes = [sum(len(c.compress(block)) for block in blocks) for c in self.compressors]
         least = min(sizes)
         unit = max(1.0, len(content) / 64)
         score = 1 / sum(2 ** ((least - s) / unit) for s in sizes)

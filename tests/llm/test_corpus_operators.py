@@ -238,3 +238,12 @@ def test_passages_of_items_without_id_are_hits(spark, odd_rows):
 def test_without_labels_all_documents_are_kept(spark, odd_rows, scratch):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.keep_good_quality(spark, odd_rows, scratch).count() == len(ODD)
+
+
+def test_language_margin_holds_in_long_texts():
+    """Two made-up languages with many words of random letters."""
+    draw = random.Random(4)
+    words = [["".join(draw.choices(letters, k=7)) for _ in range(9000)] for letters in ("abcdefgh", "mnopqrst")]
+    model = language.LanguageModel({name: " ".join(own).encode() for name, own in zip("xy", words)})
+    short, long = (model.classify(" ".join(draw.choices(words[0], k=size))) for size in (30_000, 2_000_000))
+    assert short[0] == long[0] == "x" and long[2] > short[2] / 2
