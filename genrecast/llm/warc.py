@@ -30,12 +30,13 @@ _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _NAMES = uuid.uuid5(uuid.NAMESPACE_URL, "urn:warc:record")
 
 
-def record_id(page_id: int) -> str:
-    """The record's URN; the same page always has the same one."""
-    return f"<urn:uuid:{uuid.uuid5(_NAMES, str(page_id))}>"
+def record_id(page_id: int | None) -> str:
+    """The record's URN; the same page always has the same one, a page without
+    id a new one."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(_NAMES, str(page_id))}>"
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, digest: str, response_id: int | None) -> bytes:
+def make_record(page_id: int | None, url: str | None, payload: bytes, digest: str, response_id: int | None) -> bytes:
     """A WARC/1.1 record. A revisit leaves out the payload and names the
     record that has it."""
     lines = [
@@ -45,9 +46,10 @@ def make_record(page_id: int, url: str | None, payload: bytes, digest: str, resp
         f"WARC-Payload-Digest: sha1:{digest}",
         "WARC-Date: 1970-01-01T00:00:00Z",
         "Content-Type: application/http; msgtype=response",
-        f"X-Page-ID: {page_id}",
         f"X-Payload-Length: {len(payload)}",
     ]
+    if page_id is not None:
+        lines.append(f"X-Page-ID: {page_id}")
     if url:
         lines.append("WARC-Target-URI: " + "".join(url.split()))
     if response_id is not None:
@@ -74,11 +76,11 @@ class Bundle:
     def __init__(self) -> None:
         self.frames: list[bytes] = []
         self.sizes: list[tuple[int, int]] = []
-        self.places: list[tuple[int, int, int]] = []
+        self.places: list[tuple[int | None, int, int]] = []
         self.open = bytearray()
         self.total = 0
 
-    def add(self, page_id: int, record: bytes) -> None:
+    def add(self, page_id: int | None, record: bytes) -> None:
         self.places.append((page_id, len(self.frames), len(self.open)))
         self.open += record
         self.total += len(record)
@@ -140,8 +142,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the largest id is written in full and the others refer to it. A null
-    page is an empty payload. Page ids are expected to be unique and not null;
-    rows that repeat one become records of the same id.
+    page is an empty payload. Page ids are expected to be unique; rows that
+    repeat one become records of the same id. A null id is left out.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
@@ -195,7 +197,7 @@ def read_archives(places: DataFrame, folder: str) -> DataFrame:
                         if not revisit:
                             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                         found.append({
-                            "page_id": int(headers["X-Page-ID"]),
+                            "page_id": int(headers["X-Page-ID"]) if "X-Page-ID" in headers else None,
                             "payload_bytes": int(headers["X-Payload-Length"]) if revisit else len(payload),
                             "payload_digest": digest,
                             "record_type": headers["WARC-Type"],

@@ -247,3 +247,11 @@ def test_language_margin_holds_in_long_texts():
     model = language.LanguageModel({name: " ".join(own).encode() for name, own in zip("xy", words)})
     short, long = (model.classify(" ".join(draw.choices(words[0], k=size))) for size in (30_000, 2_000_000))
     assert short[0] == long[0] == "x" and long[2] > short[2] / 2
+
+
+def test_pages_without_id_are_archived(spark):
+    pages = spark.createDataFrame([(None, "a", "x"), (7, "b", "x"), (None, "c", "y"), (None, None, None)], "page_id long, url string, html string")
+    folder = work_dir(spark, "test")
+    found = warc.read_archives(warc.write_archives(pages, folder), folder).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0) for r in found) == [
+        (0, 0, "response", 0), (0, 1, "response", 0), (0, 1, "revisit", 7), (7, 1, "response", 0)]
