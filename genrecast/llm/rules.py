@@ -27,28 +27,26 @@ def words_of(text: Column) -> Column:
 def repeated_window_words(words: Column) -> Column:
     """How many words lie in a 3-word window that the text has at least twice.
 
-    Each window becomes one number, its hash times ``unit`` plus its position.
-    After sorting, equal windows lie side by side, and their positions tell how
-    many words they cover. The hash has 52 bits in texts of up to a thousand
-    words, and one bit less each time the length doubles.
+    Windows are sorted by their 64-bit hash and position, so equal ones lie side
+    by side, and their positions tell how many words they cover.
     """
     one, three = F.lit(1).cast("long"), F.lit(3).cast("long")
 
-    def hashed(ws: Column, unit: Column) -> Column:
+    def hashed(ws: Column) -> Column:
         return F.sort_array(F.transform(
             F.sequence(one, F.size(ws).cast("long") - 2),
-            lambda i: F.pmod(
-                F.xxhash64(F.get(ws, (i - 1).cast("int")), F.get(ws, i.cast("int")), F.get(ws, (i + 1).cast("int"))),
-                F.call_function("div", F.lit(1 << 62), unit),
-            ) * unit + i,
+            lambda i: F.struct(
+                F.xxhash64(F.get(ws, (i - 1).cast("int")), F.get(ws, i.cast("int")), F.get(ws, (i + 1).cast("int"))).alias("hash"),
+                i.alias("at"),
+            ),
         ))
 
-    def repeated(packed: Column, unit: Column) -> Column:
+    def repeated(windows: Column) -> Column:
         def same(x: Column, other: Column) -> Column:
-            return F.coalesce(F.get(packed, other) - F.pmod(F.get(packed, other), unit) == x - F.pmod(x, unit), F.lit(False))
+            return F.coalesce(F.get(windows, other)["hash"] == x["hash"], F.lit(False))
 
-        found = F.filter(packed, lambda x, i: same(x, i + 1) | same(x, i - 1))
-        return F.sort_array(F.transform(found, lambda x: F.pmod(x, unit)))
+        found = F.filter(windows, lambda x, i: same(x, i + 1) | same(x, i - 1))
+        return F.sort_array(F.transform(found, lambda x: x["at"]))
 
     def covered(at: Column) -> Column:
         return F.aggregate(
@@ -58,8 +56,7 @@ def repeated_window_words(words: Column) -> Column:
         )
 
     def count(ws: Column) -> Column:
-        unit = F.pow(F.lit(2.0), F.greatest(F.lit(10), F.ceil(F.log2(F.size(ws) + 1)))).cast("long")
-        return let(unit, lambda u: let(hashed(ws, u), lambda packed: covered(repeated(packed, u))))
+        return let(hashed(ws), lambda windows: covered(repeated(windows)))
 
     return F.when(F.size(words) > 3, count(words)).otherwise(F.lit(0).cast("long"))
 

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from genrecast.llm import bpe, decontamination, language, ngrams, quality, rules, simhash, token_files, toxicity, warc
+from genrecast.llm.common import let
 from genrecast.session import work_dir
 
 SCHEMA = "doc_id long, text string, counts string, row string"
@@ -255,3 +256,8 @@ def test_pages_without_id_are_archived(spark):
     found = warc.read_archives(warc.write_archives(pages, folder), folder).collect()
     assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0) for r in found) == [
         (0, 0, "response", 0), (0, 1, "response", 0), (0, 1, "revisit", 7), (7, 1, "response", 0)]
+
+
+def test_no_false_repeats_in_very_long_texts(spark):
+    words = F.transform(F.sequence(F.lit(1), F.col("id").cast("int")), lambda i: i.cast("string"))
+    assert spark.range(3_000_000, 3_000_001).select(let(words, rules.repeated_window_words)).first()[0] == 0
