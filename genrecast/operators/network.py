@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from genrecast.vocabulary import GENRES
+from genrecast.vocabulary import ENGLISH_STOP_WORDS, GENRES
 
 # Refuse to broadcast a model larger than this many weights (about 2 GiB).
 MAX_BROADCAST_WEIGHTS = 256_000_000
@@ -38,7 +38,7 @@ def weight_count(layers) -> int:
 
 @dataclass
 class GenreModel:
-    """A genre classifier network with its feature settings."""
+    """A genre classifier network with its text and feature settings."""
 
     layers: tuple[int, ...]
     weights: np.ndarray
@@ -48,11 +48,13 @@ class GenreModel:
     block_size: int = 128
     max_iter: int = 100
     seed: int = 1234
+    stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS
     _broadcast: object = field(default=None, repr=False, compare=False)
 
     def __post_init__(self):
         self.layers = tuple(int(x) for x in self.layers)
         self.labels = tuple(self.labels)
+        self.stop_words = tuple(self.stop_words)
         self.weights = np.asarray(self.weights, dtype=np.float64)
         expected = weight_count(self.layers)
         if self.weights.shape != (expected,):
@@ -106,14 +108,11 @@ def _dense(a: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def forward_sparse(offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, layers, weights) -> np.ndarray:
-    """Class probabilities of sparse rows given as CSR ``offsets``/``idx``/``val``.
-
-    The first layer gathers only the weight rows of present buckets and sums
-    them per row; later layers are small and dense.
-    """
-    views = _layer_views(layers, weights)
-    w0, b0 = views[0]
+def first_layer_sums(offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, layers, weights) -> np.ndarray:
+    """What reaches the first hidden layer, without its biases, from sparse rows
+    given as CSR ``offsets``/``idx``/``val``. Only the weight rows of present
+    buckets are gathered and summed."""
+    w0, _ = _layer_views(layers, weights)[0]
     n_rows = len(offsets) - 1
     n_hidden = w0.shape[1]
     z = np.zeros((n_rows, n_hidden), dtype=np.float64)
@@ -130,12 +129,24 @@ def forward_sparse(offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, layers
         if nonempty.any():
             z[start:stop][nonempty] = np.add.reduceat(gathered, seg[nonempty], axis=0)
         start = stop
-    a = z + b0
+    return z
+
+
+def probabilities_from_sums(sums: np.ndarray, layers, weights) -> np.ndarray:
+    """Class probabilities from :func:`first_layer_sums`; later layers are small
+    and dense."""
+    views = _layer_views(layers, weights)
+    a = sums + views[0][1]
     for w, b in views[1:]:
         a = _dense(_sigmoid(a), w, b)
     return _softmax(a)
 
 
+def forward_sparse(offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, layers, weights) -> np.ndarray:
+    """Class probabilities of sparse rows given as CSR ``offsets``/``idx``/``val``."""
+    return probabilities_from_sums(first_layer_sums(offsets, idx, val, layers, weights), layers, weights)
+
+
 def _probability_udf(bc):
     @F.arrow_udf(ArrayType(DoubleType()))
     def probability(indices: pa.Array, values: pa.Array) -> pa.Array:

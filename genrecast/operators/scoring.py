@@ -6,6 +6,8 @@ run inside the same map stage, so batch tables and streams score alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from genrecast.functions import text as T
 from genrecast.functions.stemming import with_stems
 from genrecast.operators.features import hash_term_counts
 from genrecast.operators.network import GenreModel, argmax_index, percent_text, score_features
+from genrecast.vocabulary import ENGLISH_STOP_WORDS
 
 
 def text_status(text_col: str, filtered_col: str) -> Column:
@@ -27,6 +30,24 @@ def text_status(text_col: str, filtered_col: str) -> Column:
     )
 
 
+def with_status_and_stems(
+    df: DataFrame, text_col: str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS, status_col: str = "status", stems_col: str = "stems"
+) -> DataFrame:
+    """Replace the text column by its ``status`` and its stems, null unless the
+    status is ok."""
+    out = df.withColumn("__filtered", T.filtered_tokens(text_col, stop_words)).withColumn(
+        status_col, text_status(text_col, "__filtered")
+    )
+    out = out.withColumn("__to_stem", F.when(F.col(status_col) == "ok", F.col("__filtered"))).drop("__filtered")
+    return with_stems(out.drop(text_col), "__to_stem", stems_col).drop("__to_stem")
+
+
+def score_stems(df: DataFrame, stems_col: str, model: GenreModel, probability_col: str = "probability", prediction_col: str = "prediction") -> DataFrame:
+    """Add the model's probabilities and predicted class for lists of stems."""
+    out = hash_term_counts(df, stems_col, model.num_features, "__idx", "__val")
+    return score_features(out, model, "__idx", "__val", probability_col, prediction_col).drop("__idx", "__val")
+
+
 def score_text(df: DataFrame, text_col: str, model: GenreModel, status_col: str = "status") -> DataFrame:
     """Replace the text column by ``status``, ``probability`` and
     ``prediction``.
@@ -36,14 +57,8 @@ def score_text(df: DataFrame, text_col: str, model: GenreModel, status_col: str
     :func:`genrecast.functions.stemming.with_stems`), so filtering the result
     on status or label is cheap.
     """
-    out = df.withColumn("__filtered", T.filtered_tokens(text_col)).withColumn(
-        status_col, text_status(text_col, "__filtered")
-    )
-    out = out.withColumn("__to_stem", F.when(F.col(status_col) == "ok", F.col("__filtered"))).drop("__filtered")
-    out = with_stems(out.drop(text_col), "__to_stem", "__stems")
-    out = hash_term_counts(out, "__stems", model.num_features, "__idx", "__val")
-    out = score_features(out, model, "__idx", "__val")
-    return out.drop("__to_stem", "__stems", "__idx", "__val")
+    out = with_status_and_stems(df, text_col, model.stop_words, status_col, "__stems")
+    return score_stems(out, "__stems", model).drop("__stems")
 
 
 def with_top_class(df: DataFrame, model: GenreModel, probability_col: str = "probability") -> DataFrame:

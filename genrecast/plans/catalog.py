@@ -18,7 +18,7 @@ from genrecast.operators import ids, scoring, tokens
 from genrecast.operators.network import GenreModel, score_features
 from genrecast.plans.common import SMALL_MODEL, table
 from genrecast.plans.models import saved_model
-from genrecast.session import new_version, work_dir
+from genrecast.session import replace_output, work_dir
 from genrecast.sources import responses
 
 PASSAGE_SIZE = 4
@@ -123,13 +123,17 @@ def featurize_catalog_tracks(spark: SparkSession, tables_dir: str, width: int =
     return FE.hash_term_counts(stems, "stems", width).select("track_id", "indices", "values")
 
 
+def catalog_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue track with its assembled lyrics, null without lines; lines
+    of unknown tracks are ignored."""
+    catalog = table(spark, tables_dir, "catalog_tracks").select("track_id")
+    return catalog.join(track_text(spark, tables_dir).select("track_id", "text"), "track_id", "left")
+
+
 def catalog_scores(spark: SparkSession, tables_dir: str, model: GenreModel) -> DataFrame:
     """Score every catalogue track's assembled lyrics; tracks without lines
-    are invalid, lines of unknown tracks are ignored."""
-    catalog = table(spark, tables_dir, "catalog_tracks").select("track_id")
-    texts = track_text(spark, tables_dir).select("track_id", "text")
-    joined = catalog.join(texts, "track_id", "left")
-    return score_track_texts(joined, model)
+    are invalid."""
+    return score_track_texts(catalog_texts(spark, tables_dir), model)
 
 
 def score_track_texts(tracks: DataFrame, model: GenreModel) -> DataFrame:
@@ -142,15 +146,14 @@ def score_catalog_tracks(
     spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL, out_dir: str | None = None
 ) -> DataFrame:
     """Batch entry point: score every catalogue track with a saved model and
-    write one JSON response per track. Each run writes a new version folder
-    under ``out_dir`` that supersedes the earlier ones.
+    write one JSON response per track under ``out_dir``, in place of the last ones.
 
     Returns the written responses read back.
     """
     model = saved_model(spark, tables_dir, name)
-    version = new_version(out_dir or work_dir(spark, "catalog-scores"))
-    catalog_scores(spark, tables_dir, model).write.mode("errorifexists").json(version)
-    return spark.read.schema(SCORE_COLUMNS).json(version)
+    scores = catalog_scores(spark, tables_dir, model)
+    written = replace_output(spark, out_dir or work_dir(spark, "catalog-scores"), scores.write.json)
+    return spark.read.schema(SCORE_COLUMNS).json(written)
 
 
 def catalog_top_class_counts(spark: SparkSession, tables_dir: str, name: str = SMALL_MODEL) -> DataFrame:

@@ -7,6 +7,8 @@ dialect; the jobs' SQL statements are built from them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ SMALL_MODEL = "genre_mlp_small"
 
 
 #: Session setting: partitions that inputs of row-local jobs are dealt over.
-INPUT_PARTITIONS = "genrecast.input.partitions"
+INPUT_PARTITIONS = "spark.genrecast.input.partitions"
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -41,21 +43,21 @@ def table(spark: SparkSession, tables_dir: str, name: str, row_local: bool = Fal
     return spread(df) if row_local else df
 
 
-def labelled_tokens(songs: DataFrame) -> DataFrame:
+def labelled_tokens(songs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """songs with ``label`` (int) and ``filtered`` (kept tokens of lyrics)."""
     return songs.withColumn("label", T.encode_labels("genre")).withColumn(
-        "filtered", T.filtered_tokens("lyrics")
+        "filtered", T.filtered_tokens("lyrics", stop_words)
     )
 
 
-def usable_rows(songs: DataFrame) -> DataFrame:
+def usable_rows(songs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Rows training can use: labelled, with text and at least one token
     (stems are empty exactly when the kept token list is).
 
     The token-count condition is applied after the stemming step, so the
     text chain is not evaluated a second time inside the filter.
     """
-    labelled = labelled_tokens(songs).where((F.col("label") != -1) & F.col("lyrics").isNotNull())
+    labelled = labelled_tokens(songs, stop_words).where((F.col("label") != -1) & F.col("lyrics").isNotNull())
     return stem_frame(labelled.drop("genre", "lyrics"), "filtered", "stems").where(F.size("filtered") > 0)
 
 

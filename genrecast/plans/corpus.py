@@ -9,6 +9,8 @@ a hot genre or word never gathers its raw rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from genrecast.plans.common import (
     table,
     usable_rows,
 )
+from genrecast.vocabulary import ENGLISH_STOP_WORDS
 
 
 def _songs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,9 +263,13 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 1234) ->
     return split.keyed_split(usable, "lyrics", 0.8, seed).select("song_id", "side")
 
 
+def usable_songs(songs: DataFrame) -> DataFrame:
+    """Rows training can use, with ``label``, ``filtered`` and their lyrics."""
+    return labelled_tokens(songs).where((F.col("label") != -1) & F.col("lyrics").isNotNull() & (F.size("filtered") > 0))
+
+
 def _usable_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = labelled_tokens(_songs(spark, tables_dir).select("song_id", "genre", "lyrics"))
-    return df.where((F.col("label") != -1) & F.col("lyrics").isNotNull() & (F.size("filtered") > 0))
+    return usable_songs(_songs(spark, tables_dir).select("song_id", "genre", "lyrics"))
 
 
 TRAIN_TEST_SPLIT_SQL = f"""
@@ -279,8 +286,11 @@ def random_split(spark: SparkSession, tables_dir: str, seed: int = 1234) -> Data
     return split.random_split(usable, (0.8, 0.2), seed).select("song_id", "side")
 
 
-def usable_features(spark: SparkSession, tables_dir: str, width: int = FE.DEFAULT_WIDTH) -> DataFrame:
-    """Usable rows with stems, term counts, the ML vector and the keyed side."""
-    songs = split.keyed_split(_songs(spark, tables_dir).select("song_id", "genre", "lyrics"), "lyrics", 0.8, 1234)
-    df = usable_rows(songs)
+def usable_features(
+    spark: SparkSession, tables_dir: str, width: int = FE.DEFAULT_WIDTH, stop_words: Sequence[str] = ENGLISH_STOP_WORDS
+) -> DataFrame:
+    """Usable rows with stems, term counts, the ML vector, the keyed side and
+    the key's bucket, from 0 to 99."""
+    songs = _songs(spark, tables_dir).select("song_id", "genre", "lyrics", split.keyed_bucket("lyrics").alias("key_bucket"))
+    df = usable_rows(split.keyed_split(songs, "lyrics", 0.8, 1234), stop_words)
     return FE.hash_term_counts(df, "stems", width, vector_col="features")

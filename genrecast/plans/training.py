@@ -10,7 +10,11 @@ fit and the evaluation.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +24,15 @@ from genrecast.operators import features as FE
 from genrecast.operators import scoring, split
 from genrecast.operators.training import train_genre_model
 from genrecast.plans.catalog import catalog_scores
-from genrecast.plans.common import spread
-from genrecast.plans.corpus import usable_features
-from genrecast.session import checkpoint_root
+from genrecast.plans.common import SMALL_MODEL, spread, table
+from genrecast.plans.corpus import usable_features, usable_songs
+from genrecast.plans.models import saved_model
+from genrecast.session import checkpoint_root, work_dir
 from genrecast.sources import models as store
 from genrecast.sources.corpus import CORPUS_TEXT_COLUMNS, read_corpus_csv
+from genrecast.sources.requests import first_deliveries
+from genrecast.streaming.requests import score_requests
+from genrecast.vocabulary import ENGLISH_STOP_WORDS
 
 WIDTH = FE.DEFAULT_WIDTH
 HIDDEN = (100, 50)
@@ -40,9 +48,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit(train: DataFrame, name: str = "genre_mlp"):
+def _fit(train: DataFrame, name: str = "genre_mlp", **settings):
     return train_genre_model(
-        train, WIDTH, hidden=HIDDEN, block_size=BLOCK_SIZE, max_iter=MAX_ITER, tol=TOL, seed=SEED, name=name
+        train, WIDTH, hidden=HIDDEN, block_size=BLOCK_SIZE, max_iter=MAX_ITER, tol=TOL, seed=SEED, name=name, **settings
     )
 
 
@@ -90,9 +98,109 @@ def evaluate_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _all_usable(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _all_usable(spark: SparkSession, tables_dir: str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     cols = ["song_id", "label", "indices", "values", "features"]
-    return materialize(usable_features(spark, tables_dir, WIDTH).select(*cols))
+    return materialize(usable_features(spark, tables_dir, WIDTH, stop_words).select(*cols))
+
+
+def cross_validate_genres(spark: SparkSession, tables_dir: str, folds: int = 5, parallelism: int = 5) -> DataFrame:
+    """Predict every usable song with a network that never saw its lyrics.
+
+    Songs are dealt into folds by their lyrics, so copies of a text share a fold.
+    One network per fold learns from all other folds, ``parallelism`` of them at a
+    time; features are made once. A low ``label_probability`` points to a doubtful
+    label.
+    """
+    fold = F.floor(F.col("key_bucket") * folds / 100).cast("int").alias("fold")
+    feats = materialize(usable_features(spark, tables_dir, WIDTH).select("song_id", "label", "indices", "values", "features", fold))
+
+    def predict(number: int) -> DataFrame:
+        model, _ = _fit(feats.where(F.col("fold") != number))
+        # The features stay readable from their checkpoint files.
+        return scoring.score_features(feats.where(F.col("fold") == number), model)
+
+    try:
+        # An iteration is a short job, so several fits side by side fill the cluster.
+        with ThreadPoolExecutor(parallelism) as pool:
+            predicted = list(pool.map(inheritable_thread_target(spark)(predict), range(folds)))
+    finally:
+        feats.unpersist()
+    return reduce(DataFrame.unionAll, predicted).select(
+        "song_id", "label", "fold", F.col("prediction").cast("int"), F.get("probability", "label").alias("label_probability")
+    )
+
+
+def song_passages(songs: DataFrame, size: int = 4, text_col: str = "lyrics") -> DataFrame:
+    """Replace each song's text by passages of ``size`` lines: one row per passage
+    with its 1-based ``block`` and its ``stems``, line by line.
+
+    Lines end with CRLF, LF or CR. Passages are cut inside each row, without a
+    shuffle; those without stems are dropped.
+    """
+    lines = F.split(text_col, r"\r\n|\n|\r", -1)
+    rows = songs.withColumn("__lines", lines).drop(text_col)
+    blocks = F.sequence(F.lit(1), F.ceil(F.size("__lines") / F.lit(size)).cast("int"))
+    rows = rows.select("*", F.explode(blocks).alias("block"))
+    own = F.slice("__lines", (F.col("block") - 1) * size + 1, size)
+    tokens = F.flatten(F.transform(own, lambda line: T.filtered_tokens(line)))
+    return with_stems(rows.withColumn("__tokens", tokens).drop("__lines"), "__tokens", "stems").where(F.size("stems") > 0).drop("__tokens")
+
+
+def fit_passage_classifier(
+    spark: SparkSession, tables_dir: str, settings_of: str = SMALL_MODEL, model_path: str | None = None
+) -> DataFrame:
+    """Train a network on four-line passages, each with its song's label, so that
+    short texts get a model fitted to them; save it and predict every passage.
+
+    Layers and training settings are those of the saved model ``settings_of``. A
+    song's passages all lie on its side of the keyed split.
+    """
+    like = saved_model(spark, tables_dir, settings_of)
+    songs = table(spark, tables_dir, "songs", row_local=True).select("song_id", "genre", "lyrics")
+    songs = split.keyed_split(usable_songs(songs), "lyrics", 0.8, SEED).select("song_id", "label", "side", "lyrics")
+    rows = FE.hash_term_counts(song_passages(songs), "stems", like.num_features, vector_col="features").drop("stems")
+    rows = materialize(rows)
+    try:
+        model, _ = train_genre_model(
+            rows.where(F.col("side") == "train"), like.num_features, labels=like.labels, hidden=like.layers[1:-1],
+            block_size=like.block_size, max_iter=like.max_iter, tol=TOL, seed=like.seed, name="genre_passages",
+        )
+    finally:
+        rows.unpersist()
+    store.save_model(spark, model, model_path or work_dir(spark, "passage-model"))
+    return scoring.score_features(rows, model).select("song_id", "block", "side", "label", F.col("prediction").cast("int"))
+
+
+#: Words of songs that say nothing about their genre.
+SUNG_WORDS = ("oh", "ooh", "yeah")
+
+
+def retrain_and_answer_requests(
+    spark: SparkSession, tables_dir: str, extra_stop_words: Sequence[str] = SUNG_WORDS, model_path: str | None = None
+) -> DataFrame:
+    """The full cycle: retrain on all usable songs without some more stop words,
+    save the model in place of the last one, and answer the stored scoring
+    requests with nothing but the saved folder.
+    """
+    path = model_path or work_dir(spark, "retrained-model")
+    stop_words = (*ENGLISH_STOP_WORDS, *extra_stop_words)
+    feats = _all_usable(spark, tables_dir, stop_words)
+    try:
+        model, _ = _fit(feats, stop_words=stop_words)
+    finally:
+        feats.unpersist()
+    store.save_model(spark, model, path)
+    return answer_requests(spark, tables_dir, path)
+
+
+def answer_requests(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Answer each stored request once with the model saved under ``model_path``:
+    its class names and their probabilities, null unless the status is ok."""
+    model = store.load_model(spark, model_path)
+    requests = table(spark, tables_dir, "predict_requests").select("request_id", "received_at", "body")
+    scored = score_requests(first_deliveries(requests), model)
+    genres = F.when(F.col("status") == "ok", F.array(*map(F.lit, model.labels)))
+    return scored.select("request_id", "status", genres.alias("genres"), "probability")
 
 
 def fit_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +239,7 @@ def train_evaluate_save_corpus(corpus: DataFrame, model_path: str, text_col: str
     Counts and sets aside unusable rows (unlabelled, no text, no tokens),
     splits the rest at random 80/20 (seed 1234), fits the network on the
     training side and measures holdout accuracy, refits on every usable row
-    and saves that model as a new version under ``model_path`` (a failed save
+    and saves that model under ``model_path`` in place of the last one (a failed save
     fails the job). Returns one row of counts and the accuracy.
     """
     spark = corpus.sparkSession

@@ -3,10 +3,12 @@ work folder taken from ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -30,7 +32,7 @@ def local_session(cores: int | str = "*", app_name: str = "genrecast") -> SparkS
         .config("spark.driver.memory", os.environ.get("GENRECAST_DRIVER_MEMORY", "8g"))
     )
     if str(cores).isdigit():
-        builder = builder.config("genrecast.input.partitions", str(cores))
+        builder = builder.config("spark.genrecast.input.partitions", str(cores))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_root(spark, required=False) is None and spark.sparkContext.master.startswith("local"):
@@ -73,22 +75,47 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/genrecast/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def newest_version(spark: SparkSession, path: str) -> str:
-    """The newest complete output under ``path``, see :func:`new_version`."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v*/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    if not found:
-        raise ValueError(f"{path}: no complete output")
-    return max(status.getPath().getParent().toString() for status in found)
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system that it lies in."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def new_version(path: str) -> str:
-    """A new, sortable sub-folder of ``path`` for one run's output.
+    """The name of a new sub-folder of ``path``; later ones sort higher."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+# Outputs that this process has published, by path.
+_published: dict[str, list[str]] = {}
+
 
-    Outputs are never written over: each run adds a version and readers take
-    the newest, so nothing a caller points at is ever deleted.
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Replace what ``path`` holds by the output of ``write``; return its folder.
+
+    ``write`` gets the name of a new version folder under ``path``, which counts
+    once it is marked complete. After that, the versions that this process has
+    published there before are removed. So a stop at any moment leaves one complete
+    version for :func:`newest_version`. What other processes wrote is never deleted.
+    Versions are named like partitions, so plain Spark readers see their rows too.
     """
-    import datetime as _dt
+    version = new_version(path)
+    write(version)
+    mark, files = _file_system(spark, f"{version}/_SUCCESS")
+    files.create(mark, True).close()
+    earlier = _published.setdefault(path.rstrip("/"), [])
+    for folder in earlier:
+        old, files = _file_system(spark, folder)
+        files.delete(old, True)
+    earlier[:] = [version]
+    return version
+
 
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{path.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The newest complete output under ``path``, see :func:`replace_output`."""
+    done, files = _file_system(spark, f"{path.rstrip('/')}/version=*/_SUCCESS")
+    found = files.globStatus(done)
+    if not found:
+        raise ValueError(f"{path}: no complete output")
+    return max((status.getPath().getParent() for status in found), key=lambda folder: folder.getName()).toString()

@@ -4,9 +4,10 @@ folders.
 The model tables hold one row per model (``mlp_models``: model_id, name,
 layers, num_features, labels, block_size, max_iter, seed, saved_at) and one
 row per weight (``mlp_weights``: model_id, pos, weight). A saved model folder
-uses the same two tables for a single model, written with Spark under
-``<path>/models`` and ``<path>/weights``, so a folder and the shared tables
-load the same way.
+uses the same two tables for a single model, ``models`` and ``weights``, so a
+folder and the shared tables load the same way. A folder also stores the stop
+words that the model was trained without; models of tables without such a column
+use the English ones. Saving again replaces the model in its folder.
 
 Weights reach the driver only after their count, positions and values have
 been checked against the declared layer sizes; the size is therefore bounded
@@ -19,13 +20,15 @@ import datetime as _dt
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genrecast.operators.network import MAX_BROADCAST_WEIGHTS, GenreModel, weight_count
-from genrecast.session import new_version
+from genrecast.session import newest_version, replace_output
+from genrecast.vocabulary import ENGLISH_STOP_WORDS
 
-MODEL_COLUMNS = "model_id bigint, name string, layers array<int>, num_features int, labels array<string>, block_size int, max_iter int, seed bigint, saved_at timestamp"
+MODEL_COLUMNS = "model_id bigint, name string, layers array<int>, num_features int, labels array<string>, block_size int, max_iter int, seed bigint, saved_at timestamp, stop_words array<string>"
 
 
 def _check_and_collect(weights: DataFrame, model_id: int, expected: int, name: str) -> np.ndarray:
@@ -71,6 +74,7 @@ def load_model_from_tables(models: DataFrame, weights: DataFrame, name: str) ->
         block_size=int(m["block_size"]),
         max_iter=int(m["max_iter"]),
         seed=int(m["seed"]),
+        stop_words=tuple(m["stop_words"]) if "stop_words" in m else ENGLISH_STOP_WORDS,
     )
 
 
@@ -91,7 +95,7 @@ def model_tables(spark: SparkSession, model: GenreModel) -> tuple[DataFrame, Dat
     meta = spark.createDataFrame(
         [(model_id, model.name, list(model.layers), model.num_features, list(model.labels),
           model.block_size, model.max_iter, model.seed,
-          _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
+          _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), list(model.stop_words))],
         MODEL_COLUMNS,
     )
     pdf = pd.DataFrame({
@@ -104,33 +108,24 @@ def model_tables(spark: SparkSession, model: GenreModel) -> tuple[DataFrame, Dat
 
 
 def save_model(spark: SparkSession, model: GenreModel, path: str) -> str:
-    """Save the model as a new version under ``path``; return its folder.
+    """Save the model under ``path`` in place of the last one; return its folder.
 
-    The newest version is what :func:`load_model` reads, so saving again
-    replaces the model without deleting earlier versions. Errors propagate:
-    a failed save fails the job.
+    Errors propagate: a failed save fails the job and leaves the last model.
     """
     meta, weights = model_tables(spark, model)
-    version = new_version(path)
-    # A version counts once its ``models`` folder is there, so that comes last.
-    weights.write.mode("errorifexists").parquet(f"{version}/weights")
-    meta.coalesce(1).write.mode("errorifexists").parquet(f"{version}/models")
-    return version
+
+    def write(folder: str) -> None:
+        weights.write.parquet(f"{folder}/weights")
+        meta.coalesce(1).write.parquet(f"{folder}/models")
+
+    return replace_output(spark, path, write)
 
 
 def load_model(spark: SparkSession, path: str) -> GenreModel:
-    """Load the newest model version saved under ``path``."""
-    base = path.rstrip("/")
-    versions = spark.read.parquet(f"{base}/*/models").select(
-        "name", "saved_at", F.col("_metadata.file_path").alias("file")
-    )
-    latest = versions.orderBy(F.desc("saved_at"), F.desc("file")).limit(1).collect()
-    if not latest:
-        raise ValueError(f"{path}: no saved model")
-    folder = latest[0]["file"].rsplit("/models/", 1)[0]
-    return load_model_from_tables(
-        spark.read.parquet(f"{folder}/models"), spark.read.parquet(f"{folder}/weights"), latest[0]["name"]
-    )
+    """Load the model saved under ``path``."""
+    folder = newest_version(spark, path)
+    meta = spark.read.parquet(f"{folder}/models")
+    return load_model_from_tables(meta, spark.read.parquet(f"{folder}/weights"), meta.first()["name"])
 
 
 def expected_weights(layers: F.Column) -> F.Column:
@@ -190,19 +185,11 @@ def check_models(models: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def save_pipeline(pipeline_model, path: str) -> str:
-    """Save a fitted Spark ML ``PipelineModel`` (stages and weights) as a new
-    version under ``path``; return its folder."""
-    version = new_version(path)
-    pipeline_model.write().save(version)
-    return version
-
-
-def load_pipeline(spark: SparkSession, path: str):
-    """Load the newest ``PipelineModel`` version saved under ``path``."""
-    from pyspark.ml import PipelineModel
-
-    meta = spark.read.text(f"{path.rstrip('/')}/*/metadata").select(F.col("_metadata.file_path").alias("file"))
-    newest = meta.agg(F.max("file")).first()[0]
-    if newest is None:
-        raise ValueError(f"{path}: no saved pipeline")
-    return PipelineModel.load(newest.rsplit("/metadata/", 1)[0])
+    """Save a fitted Spark ML ``PipelineModel`` (stages and weights) under ``path``
+    in place of the last one; return its folder."""
+    return replace_output(SparkSession.active(), path, lambda folder: pipeline_model.write().save(folder))
+
+
+def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """Load the ``PipelineModel`` saved under ``path``."""
+    return PipelineModel.load(newest_version(spark, path))

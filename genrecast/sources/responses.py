@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.session import new_version, newest_version
+from genrecast.session import newest_version, replace_output
 
 
 def response_json(id_col: str, labels, probability_col: str = "probability") -> F.Column:
@@ -17,11 +17,9 @@ def response_json(id_col: str, labels, probability_col: str = "probability") ->
 
 
 def write_responses_json(df: DataFrame, id_col: str, labels, path: str, probability_col: str = "probability") -> str:
-    """Write a JSON-lines folder as a new version under ``path`` (a rerun
-    supersedes earlier output without deleting it); return the folder."""
-    version = new_version(path)
-    df.select(response_json(id_col, labels, probability_col).alias("value")).write.mode("errorifexists").text(version)
-    return version
+    """Write JSON lines under ``path`` in place of the last ones; return their folder."""
+    lines = df.select(response_json(id_col, labels, probability_col).alias("value"))
+    return replace_output(df.sparkSession, path, lines.write.text)
 
 
 def read_responses_json(spark: SparkSession, path: str, labels) -> DataFrame:

@@ -106,7 +106,7 @@ def test_save_load_round_trip(spark, scratch, sf001):
 
 def test_incomplete_weights_are_refused(spark):
     models = spark.createDataFrame(
-        [(1, "m", [2, 8], 2, list(GENRES), 128, 1, 1, None)], store.MODEL_COLUMNS
+        [(1, "m", [2, 8], 2, list(GENRES), 128, 1, 1, None, ["a"])], store.MODEL_COLUMNS
     )
     weights = spark.createDataFrame([(1, p, 0.1) for p in range(23)], "model_id bigint, pos int, weight double")
     with pytest.raises(ValueError):
@@ -115,8 +115,8 @@ def test_incomplete_weights_are_refused(spark):
 
 def test_check_models_flags_problems(spark):
     models = spark.createDataFrame(
-        [(1, "good", [2, 8], 2, list(GENRES), 128, 1, 1, None), (2, "holes", [2, 8], 2, list(GENRES), 128, 1, 1, None),
-         (3, "shape", [3, 8], 2, list(GENRES), 128, 1, 1, None)],
+        [(1, "good", [2, 8], 2, list(GENRES), 128, 1, 1, None, ["a"]), (2, "holes", [2, 8], 2, list(GENRES), 128, 1, 1, None, ["a"]),
+         (3, "shape", [3, 8], 2, list(GENRES), 128, 1, 1, None, ["a"])],
         store.MODEL_COLUMNS,
     )
     rows = [(1, p, 0.5) for p in range(24)]

@@ -25,6 +25,8 @@ def test_request_statuses(spark):
         ('{"a": 1, "a": 2, "lyrics": "night"}', "ok", "night"),
         ('{"lyrics": "first", "lyrics": "last"}', "ok", "last"),
         ('{"a": NaN, "lyrics": "night"}', "invalid", None),
+        ("{'lyrics': 'x'}", "invalid", None),
+        ("""{"lyrics": 'x'}""", "invalid", None),
         ("{}", "invalid", None),
         ('{"lyrics": null}', "invalid", None),
         ('{"lyrics": 5}', "invalid", None),
