@@ -10,7 +10,7 @@ fit and the evaluation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -48,12 +48,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit(train: DataFrame, name: str = "genre_mlp", **settings):
+def fit_network(train: DataFrame, name: str = "genre_mlp", **settings):
     return train_genre_model(
         train, WIDTH, hidden=HIDDEN, block_size=BLOCK_SIZE, max_iter=MAX_ITER, tol=TOL, seed=SEED, name=name, **settings
     )
 
 
+def side_by_side(spark: SparkSession, fit: Callable, of: Iterable, parallelism: int = 5) -> list:
+    """The results of ``fit`` for each item. An iteration of training is a short
+    job, so several fits at a time fill the cluster better than one."""
+    with ThreadPoolExecutor(parallelism) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(fit), of))
+
+
 def _keyed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["song_id", "label", "indices", "values", "features", "side"]
     return materialize(usable_features(spark, tables_dir, WIDTH).select(*cols))
@@ -64,7 +71,7 @@ def train_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     training side."""
     feats = _keyed_features(spark, tables_dir)
     try:
-        model, _ = _fit(feats.where(F.col("side") == "train"))
+        model, _ = fit_network(feats.where(F.col("side") == "train"))
     finally:
         feats.unpersist()
     return store.model_tables(spark, model)[1].select("pos", "weight")
@@ -74,7 +81,7 @@ def mlp_training_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training objective after each optimizer iteration."""
     feats = _keyed_features(spark, tables_dir)
     try:
-        _, history = _fit(feats.where(F.col("side") == "train"))
+        _, history = fit_network(feats.where(F.col("side") == "train"))
     finally:
         feats.unpersist()
     rows = [(i, float(v)) for i, v in enumerate(history) if i >= 1]
@@ -87,7 +94,7 @@ def evaluate_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         train = feats.where(F.col("side") == "train")
         test = feats.where(F.col("side") == "test")
-        model, _ = _fit(train)
+        model, _ = fit_network(train)
         scored = scoring.score_features(test, model)
         acc = scoring.accuracy(scored).first()
         n_train = train.count()
@@ -115,14 +122,12 @@ def cross_validate_genres(spark: SparkSession, tables_dir: str, folds: int = 5,
     feats = materialize(usable_features(spark, tables_dir, WIDTH).select("song_id", "label", "indices", "values", "features", fold))
 
     def predict(number: int) -> DataFrame:
-        model, _ = _fit(feats.where(F.col("fold") != number))
+        model, _ = fit_network(feats.where(F.col("fold") != number))
         # The features stay readable from their checkpoint files.
         return scoring.score_features(feats.where(F.col("fold") == number), model)
 
     try:
-        # An iteration is a short job, so several fits side by side fill the cluster.
-        with ThreadPoolExecutor(parallelism) as pool:
-            predicted = list(pool.map(inheritable_thread_target(spark)(predict), range(folds)))
+        predicted = side_by_side(spark, predict, range(folds), parallelism)
     finally:
         feats.unpersist()
     return reduce(DataFrame.unionAll, predicted).select(
@@ -186,7 +191,7 @@ def retrain_and_answer_requests(
     stop_words = (*ENGLISH_STOP_WORDS, *extra_stop_words)
     feats = _all_usable(spark, tables_dir, stop_words)
     try:
-        model, _ = _fit(feats, stop_words=stop_words)
+        model, _ = fit_network(feats, stop_words=stop_words)
     finally:
         feats.unpersist()
     store.save_model(spark, model, path)
@@ -207,7 +212,7 @@ def fit_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit on every usable row and report in-sample predictions."""
     feats = _all_usable(spark, tables_dir)
     try:
-        model, _ = _fit(feats)
+        model, _ = fit_network(feats)
     finally:
         feats.unpersist()
     # The features stay readable from their checkpoint files after the
@@ -221,7 +226,7 @@ def fit_and_score_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     track (status and top class)."""
     feats = _all_usable(spark, tables_dir)
     try:
-        model, _ = _fit(feats)
+        model, _ = fit_network(feats)
     finally:
         feats.unpersist()
     return catalog_scores(spark, tables_dir, model).select("track_id", "status", "top_class")
@@ -261,10 +266,10 @@ def train_evaluate_save_corpus(corpus: DataFrame, model_path: str, text_col: str
         counts = {r["reason"]: r["n"] for r in rows.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
         used = rows.where(F.col("reason") == "used")
         train = used.where(F.col("side") == "train")
-        model, _ = _fit(train)
+        model, _ = fit_network(train)
         acc = scoring.accuracy(scoring.score_features(used.where(F.col("side") == "test"), model)).first()
         n_train = train.count()
-        full, _ = _fit(used)
+        full, _ = fit_network(used)
         store.save_model(spark, full, model_path)
     finally:
         rows.unpersist()
