@@ -45,6 +45,7 @@ class MergeTransducer:
         self.bytes_of = {i: token for token, i in ranks.items()}
         self.extendable = {token[:n] for token in ranks for n in range(1, len(token))}
         self.longest = max(map(len, ranks))
+        self.halves = functools.lru_cache(None)(self._halves)
         self.fits = functools.lru_cache(REMEMBERED)(self._fits)
         self._restart()
 
@@ -52,6 +53,9 @@ class MergeTransducer:
         # A state: the token before the unsettled bytes, those bytes, and the
         # last token of each of their prefixes that still matters.
         self.states: list[tuple[int, bytes, tuple[int, ...]]] = [(-1, b"", ())]
+        # What follows from it: where each of those last tokens begins, and where
+        # a token may have begun that goes on.
+        self.places: list[tuple[tuple[int, ...], list[int]]] = [((), [0])]
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
@@ -67,60 +71,97 @@ class MergeTransducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
-    def _fits(self, before: int, token: int) -> bool:
-        """Whether the two tokens stay as they are when they meet."""
-        if before < 0:
-            return self.merge(self.bytes_of[token]) == [token]
-        return self.merge(self.bytes_of[before] + self.bytes_of[token]) == [before, token]
+    def _halves(self, token: int) -> tuple[int, ...] | None:
+        """The two tokens whose merge makes this one; none for a single byte, and
+        None for a token that merging never makes."""
+        word = self.bytes_of[token]
+        if len(word) == 1:
+            return ()
+        if self.merge(word) != [token]:
+            return None
+        # Both halves are made on their own before they merge.
+        for cut in range(1, len(word)):
+            halves = self.ranks.get(word[:cut]), self.ranks.get(word[cut:])
+            if None not in halves and max(self._made(half) for half in halves) < token and self.fits(*halves, token):
+                return halves
+        return None
+
+    def _made(self, token: int) -> int:
+        """When merging makes a token: at its rank; single bytes are there before."""
+        return token if len(self.bytes_of[token]) > 1 else -1
+
+    def _fits(self, left: int, right: int, until: int = 1 << 31) -> bool:
+        """Whether two tokens stay as they are when they meet, up to a given rank.
+
+        Their merges are undone, latest first. The parts that then meet must not
+        have merged with each other before one of them was used up. Of equal
+        merges, the one further left comes first.
+        """
+        if left < 0:
+            return self.halves(right) is not None
+        if self.halves(left) is None or self.halves(right) is None:
+            return False
+        while True:
+            across = self.ranks.get(self.bytes_of[left] + self.bytes_of[right])
+            if across is not None and across < until:
+                return False
+            made_left, made_right = self._made(left), self._made(right)
+            if made_left == made_right == -1:
+                return True
+            if made_left > made_right:
+                until, left = left, self.halves(left)[1]
+            else:
+                until, right = right + 1, self.halves(right)[0]
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         before, open_bytes, last = self.states[state]
+        begins, starts = self.places[state]
         open_bytes += bytes((byte,))
-        end = len(open_bytes)
-        for start in range(max(0, end - self.longest), end):
+        for start in starts:
             token = self.ranks.get(open_bytes[start:])
             if token is not None and self.fits(last[start - 1] if start else before, token):
                 break
-        last = (*last, token)
+        last, begins = (*last, token), (*begins, start)
         # Tokens still to come start where the bytes read so far begin one.
-        starts = {s for s in range(max(0, end - self.longest), end) if open_bytes[s:] in self.extendable} | {end}
-        settled = self._shared_start(starts, last)
-        emitted = tuple(self._back(settled, last))
+        starts = [s for s in starts if open_bytes[s:] in self.extendable]
+        starts.append(len(open_bytes))
+        # The latest boundary that the encodings of all those prefixes share.
+        settled = starts[-1]
+        for other in starts:
+            while settled != other:
+                if settled > other:
+                    settled = begins[settled - 1]
+                else:
+                    other = begins[other - 1]
+        emitted = self._back(settled, last, begins) if settled else ()
+        if settled:
+            before = last[settled - 1] if settled in starts else -1
+        elif starts[0]:
+            before = -1
         # Forget the prefixes that no such token can follow: equal futures
         # then share a state.
-        needed = set()
+        size = len(open_bytes) - settled
+        kept, kept_begins = [-1] * size, [0] * size
         for end in starts:
-            while end > settled and end not in needed:
-                needed.add(end)
-                end -= len(self.bytes_of[last[end - 1]])
-        if settled not in starts:
-            before = -1
-        elif settled:
-            before = last[settled - 1]
-        last = tuple(t if end in needed else -1 for end, t in enumerate(last[settled:], settled + 1))
-        open_bytes = open_bytes[settled:]
-        key = before, open_bytes, last
+            while end > settled and kept[end - settled - 1] < 0:
+                at = end - settled - 1
+                kept[at], end = last[end - 1], begins[end - 1]
+                kept_begins[at] = end - settled
+        key = before, open_bytes[settled:], tuple(kept)
         number = self.numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
+            self.places.append((tuple(kept_begins), [start - settled for start in starts]))
         self.steps[state << 8 | byte] = number, emitted
         return number, emitted
 
-    def _shared_start(self, ends: set[int], last: tuple[int, ...]) -> int:
-        """The latest boundary that the encodings of all these prefixes share."""
-        ends = set(ends)
-        while len(ends) > 1:
-            end = max(ends)
-            ends.remove(end)
-            ends.add(end - len(self.bytes_of[last[end - 1]]))
-        return ends.pop()
-
-    def _back(self, end: int, last: tuple[int, ...]) -> list[int]:
+    def _back(self, end: int, last: tuple[int, ...], begins: tuple[int, ...]) -> tuple[int, ...]:
+        """The tokens of the prefix that ends there."""
         tokens = []
         while end > 0:
             tokens.append(last[end - 1])
-            end -= len(self.bytes_of[last[end - 1]])
-        return tokens[::-1]
+            end = begins[end - 1]
+        return tuple(tokens[::-1])
 
     def encode(self, word: bytes) -> list[int]:
         if len(self.states) > REMEMBERED:
@@ -130,8 +171,9 @@ class MergeTransducer:
             state, emitted = steps.get(state << 8 | byte) or self._step(state, byte)
             if emitted:
                 tokens += emitted
-        _, open_bytes, last = self.states[state]
-        return tokens + self._back(len(open_bytes), last)
+        last = self.states[state][2]
+        tokens += self._back(len(last), last, self.places[state][0])
+        return tokens
 
 
 class Utf8Stream:

@@ -38,6 +38,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def part_of(values: Column, first: Column, size: Column) -> Column:
+    """Up to ``size`` (at least 1) values from position ``first`` on, which must
+    exist. Unlike ``slice``, this takes no longer in a long array."""
+    last = F.least(first + size, F.size(values)) - 1
+    return F.transform(F.sequence(first, last), lambda i: F.get(values, i))
+
+
 def split_words(text: Column, between: str) -> Column:
     """The parts of a text between matches of a pattern that takes in whole
     runs; none for null and empty texts."""
@@ -64,12 +71,14 @@ class RecurringParts:
     texts in another way.
     """
 
-    #: Parts remembered before starting anew, and characters of the longest.
+    #: Parts remembered, of which those not met lately are forgotten, and
+    #: characters of the longest.
     REMEMBERED, LONGEST = 500_000, 100
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int] | bytes]], cut: bool = True) -> None:
         self.encode, self.cut = encode, cut
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def parts(self, text: str) -> list[str]:
         if not self.cut or "\0" in text:
@@ -80,9 +89,12 @@ class RecurringParts:
     def ids(self, batch: list[str]) -> list[np.ndarray]:
         """The ids of each text of a batch."""
         parts = [self.parts(text) for text in batch]
-        if len(self.known) >= self.REMEMBERED:
-            self.known.clear()
-        missing = list(set().union(*parts).difference(self.known))
+        if len(self.known) >= self.REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        missing = set().union(*parts).difference(self.known)
+        again = self.older.keys() & missing
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        missing = list(missing - again)
         for part, ids in zip(missing, self.encode(missing)):
             self.known[part] = ids if type(ids) is bytes else np.array(ids, "<u4").tobytes()
         rows = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in parts]
