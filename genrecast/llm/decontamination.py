@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.llm.common import let, split_words, table
+from genrecast.llm.common import let, part_of, split_words, table
 
 #: Words of a window, and of a hash.
 WINDOW, GRAM = 10, 5
@@ -69,12 +69,46 @@ def places(hashes: Column, wanted: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(hashes, i) == wanted)
 
 
-def short_prints(words: Column, length: int) -> Column:
-    """All runs of ``length`` words, hashed as an item of that length is."""
-    starts = F.sequence(F.lit(0), F.size(words) - length)
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, length), " ")))
-    hashes = F.when(F.size(words) >= length, F.array_distinct(hashes)).otherwise(F.array().cast("array<bigint>"))
-    return F.transform(hashes, lambda h: F.struct(h.alias("hash"), F.lit(length).alias("length")))
+def fingerprint_places(hashes: Column) -> Column:
+    """The positions whose hash is the smallest of some window.
+
+    No window that contains a position has a smallest hash above that position's
+    own, so the greatest of those tells whether one of them is equal.
+    """
+    windows = WINDOW - GRAM + 1
+    least = over_windows(hashes, windows, lambda a, b: F.least(a, b))
+    beyond = F.array_repeat(F.lit(-(1 << 63)), windows - 1)
+    return let(
+        over_windows(F.concat(beyond, least, beyond), windows, lambda a, b: F.greatest(a, b)),
+        lambda highest: F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(highest, i) == F.get(hashes, i)),
+    )
+
+
+def prints_of(words: Column, short_lengths: list[int]) -> Column:
+    """All that may match an item: (hash, length, place, first, context).
+
+    ``context`` has the few words around a fingerprint that can lie in a window
+    with it, from word ``first`` on. So a row for each fingerprint stays small,
+    however long its text is. For items of fewer than 10 words there is an entry at
+    every word.
+    """
+
+    def entry(hash_: Column, length: int, place: Column, first: Column, size: Column) -> Column:
+        return F.struct(
+            hash_.alias("hash"), F.lit(length).alias("length"), place.alias("place"), first.alias("first"),
+            part_of(words, first, size).alias("context"),
+        )
+
+    def long_prints(hashes: Column) -> Column:
+        first = lambda i: F.greatest(F.lit(0), i - (WINDOW - GRAM))
+        found = F.transform(fingerprint_places(hashes), lambda i: entry(F.get(hashes, i), WINDOW, i, first(i), i - first(i) + WINDOW))
+        return F.when(F.size(words) >= WINDOW, found).otherwise(F.slice(found, 1, 0))
+
+    prints = [let(gram_hashes(words), long_prints)]
+    for length in short_lengths:
+        starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
+        prints.append(F.transform(starts, lambda i: entry(F.xxhash64(F.array_join(part_of(words, i, F.lit(length)), " ")), length, i, i, F.lit(length))))
+    return F.concat(*prints)
 
 
 def windows_of(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -104,32 +138,28 @@ def windows_of(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "t
 def _hits(texts: DataFrame, windows: DataFrame, short_lengths: list[int]) -> DataFrame:
     """(key, n_words) of each text once, and (key, item_id, starts, length)
     for each fingerprint in a window that a text shares with an item."""
-    words, hashes = F.col("words"), F.col("hashes")
-    nothing = F.array(F.struct(F.lit(None).cast("long").alias("hash"), F.lit(0).alias("length")))
-    prints = [nothing, F.transform(fingerprints(hashes), lambda h: F.struct(h.alias("hash"), F.lit(WINDOW).alias("length")))]
-    texts = texts.withColumn("hashes", gram_hashes(words))
-    prints += [short_prints(words, length) for length in short_lengths]
-    marked = texts.select("key", "words", "hashes", F.explode(F.concat(*prints)).alias("own"))
+    # The words stay behind before the rows are made, so that none carries them.
+    prints = F.concat(F.array(F.lit(None)), prints_of(F.col("words"), short_lengths))
+    marked = texts.select("key", F.size("words").alias("size"), prints.alias("prints"))
+    marked = marked.select("key", "size", F.explode_outer("prints").alias("own"))
     # windows is at most WINDOWS_AT_ONCE short rows.
     same = (F.col("own.hash") == F.col("hash")) & (F.col("own.length") == F.col("length"))
     found = marked.join(F.broadcast(windows), same, "left")
-    is_text = F.col("own.length") == 0
-    # A short item is compared at every word, the others where the hash stands.
-    every = F.sequence(F.lit(0), F.size(words) - F.col("length"))
-    at = F.when(F.col("length") < WINDOW, every).otherwise(places(hashes, F.col("hash")))
-
-    def starts_at(place: Column) -> Column:
-        first = place - F.col("at")
-        offsets = F.sequence(F.lit(0), F.size("near") - F.col("length"))
-        return F.transform(F.filter(offsets, lambda s: (first + s >= 0) & (
-            F.slice("words", F.greatest(F.lit(0), first + s) + 1, F.col("length")) == F.slice("near", s + 1, F.col("length"))
-        )), lambda s: first + s)
-
-    shared = found.where(is_text | F.col("near").isNotNull()).select(
-        "key", F.when(is_text, F.size("words")).alias("n_words"), "item_id", "length",
-        F.when(~is_text, F.flatten(F.transform(at, starts_at))).alias("starts"),
+    is_text = F.col("own").isNull()
+    # Word s of the item's words would be this word of the text.
+    start = F.col("own.place") - F.col("at")
+    shift = start - F.col("own.first")
+
+    def shared(s: Column) -> Column:
+        own = F.slice("own.context", F.greatest(F.lit(0), shift + s) + 1, F.col("length"))
+        return (shift + s >= 0) & (own == F.slice("near", s + 1, F.col("length")))
+
+    offsets = F.sequence(F.lit(0), F.size("near") - F.col("length"))
+    rows = found.where(is_text | F.col("near").isNotNull()).select(
+        "key", F.when(is_text, F.col("size")).alias("n_words"), "item_id", "length",
+        F.when(~is_text, F.transform(F.filter(offsets, shared), lambda s: start + s)).alias("starts"),
     )
-    return shared.where(is_text_row() | (F.size("starts") > 0))
+    return rows.where(is_text_row() | (F.size("starts") > 0))
 
 
 def is_text_row() -> Column:
