@@ -7,10 +7,10 @@ languages come too close to each other, the verdict is marked unsure.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 LEVEL = 5
 #: Longer texts are compressed in blocks, as a dictionary saves only so many bytes.
 BLOCK_BYTES = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _SPACED = bytes(32 if b < 128 and not chr(b).isalpha() else b for b in range(256))
 
 
