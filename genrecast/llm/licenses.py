@@ -13,7 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrecast.llm.common import let, table
+from genrecast.llm.common import let, part_of, table
 from genrecast.llm.decontamination import words_of
 
 #: Words of a text that a signature may span, its first one included.
@@ -214,7 +214,7 @@ def detections(words: Column) -> Column:
 
             return F.filter(F.transform(F.element_at(rules, F.get(words, start)), match), lambda found: found["end"] > start)
 
-        return let(F.concat(F.array_join(F.slice(words, start + 1, REACH), " "), F.lit(" ")), matches)
+        return let(F.concat(F.array_join(part_of(words, start, F.lit(REACH)), " "), F.lit(" ")), matches)
 
     places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(*known))
     some = F.arrays_overlap(words, F.array(*map(F.lit, known)))
