@@ -151,6 +151,9 @@ def write_archives(
     # Copies are found on (id, digest) alone; a popular payload is one row here.
     shared = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
     shared = shared.agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Spark splits the copies of a popular payload over tasks only when the other
+    # side of the join is a stored table.
+    shared = shared.checkpoint()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = Bundle()
@@ -210,7 +213,9 @@ def read_archives(places: DataFrame, folder: str) -> DataFrame:
         ("record_type", pa.string()), ("refers_to", pa.int64()),
     ])
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return places.select("file").distinct().mapInArrow(read, schema)
+    # The list of files is tiny, but reading them isn't: each gets a task.
+    files = places.select("file").distinct()
+    return files.repartition(max(1, files.count())).mapInArrow(read, schema)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
