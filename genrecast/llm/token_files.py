@@ -194,6 +194,8 @@ def read_checksums(files: DataFrame, folder: str) -> DataFrame:
                     ["id", "start", "n_tokens", "ids_crc32"],
                 )
 
+    # The list of files is tiny, but reading them isn't: each gets a task.
+    files = files.repartition(max(1, files.count()))
     return files.mapInArrow(read, f"id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
