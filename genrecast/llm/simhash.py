@@ -210,6 +210,9 @@ def group_near_duplicates(
     links = connect(link_fingerprints(distinct.select("a"), max_bits))
     placed = distinct.join(links, "a", "left").select("a", "least", F.coalesce("b", "a").alias("b"))
     named = placed.join(placed.groupBy("b").agg(F.min("least").alias("component_id")), "b").select("a", "component_id")
+    # Spark splits the copies of a frequent text over tasks only when the other
+    # side of the join is a stored table.
+    named = named.checkpoint()
     return own.join(named, "a").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("a"), 16, "0")).alias("fingerprint"), "component_id"
     )
