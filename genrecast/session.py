@@ -81,6 +81,12 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop, hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    hadoop, files = _file_system(spark, path)
+    return files.exists(hadoop)
+
+
 def new_version(path: str) -> str:
     """The name of a new sub-folder of ``path``; later ones sort higher."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

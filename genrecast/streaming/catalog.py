@@ -14,7 +14,9 @@ Lyric-line files are consumed as a stream, one micro-batch per run:
 The table is only ever added to, so a stop at any moment loses nothing. The
 stream checkpoint holds the consumed files and the per-track state: a stopped
 job resumes after the last completed run, and a run that is repeated adds equal
-rows, which count once. The final scores do not depend on how runs are cut.
+rows, which count once. A stream with a new checkpoint continues the numbers of
+the runs before it, so its scores are the newer ones. The final scores do not
+depend on how runs are cut.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ from pyspark.sql.types import (
 
 from genrecast.operators import scoring
 from genrecast.operators.network import GenreModel
+from genrecast.session import exists
 
 LINE_SCHEMA = StructType([
     StructField("track_id", LongType()),
@@ -61,7 +64,7 @@ _TEXT_SCHEMA = StructType([
 
 SCORE_SCHEMA = (
     "track_id bigint, status string, probability array<double>, top_class string, top_probability double, "
-    "consumed_until timestamp, run bigint"
+    "consumed_until timestamp, first_run bigint, run bigint"
 )
 SCORES = ("status", "probability", "top_class", "top_probability")
 
@@ -108,6 +111,7 @@ class CatalogScorer:
         self.spark = spark
         self.catalog = catalog.select("track_id").distinct()
         self.scores_path = f"{state_dir.rstrip('/')}/scores"
+        self.first_run = 0
 
     def history(self) -> DataFrame:
         """Scores of all runs, also of tracks outside the catalogue."""
@@ -127,9 +131,17 @@ class CatalogScorer:
             F.max("consumed_until").alias("consumed_until"), F.count("known").alias("n_tracks_rescored")
         )
 
+    def continue_runs(self, new_stream: bool) -> None:
+        """Number the runs of a new stream after all earlier ones, and those of a
+        resumed stream as before."""
+        last = self.history().agg(F.max("run").alias("run"), F.max("first_run").alias("first")).first()
+        if last["run"] is not None:
+            self.first_run = last["run"] + 1 if new_stream else last["first"]
+
     def add(self, fresh: DataFrame, run: int) -> None:
-        """Add the scores of one run."""
-        fresh.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(self.scores_path)
+        """Add the scores of a run, counted from the start of its stream."""
+        numbered = fresh.withColumn("first_run", F.lit(self.first_run).cast("long")).withColumn("run", F.lit(self.first_run + run))
+        numbered.write.mode("append").partitionBy("run").parquet(self.scores_path)
 
     def ensure_table(self) -> None:
         """Make the score table readable before the first run."""
@@ -153,6 +165,7 @@ def score_catalog_incremental(
     """
     scorer = CatalogScorer(spark, catalog, state_dir)
     scorer.ensure_table()
+    scorer.continue_runs(new_stream=not exists(spark, f"{checkpoint_dir.rstrip('/')}/metadata"))
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_run).parquet(lines_source)
     updates = scored_updates(updated_track_texts(lines), model)
     writer = updates.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(scorer.add)

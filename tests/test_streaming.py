@@ -86,6 +86,19 @@ def test_incremental_catalog_equals_full(spark, scratch, sf001):
     assert sorted(scorer.scores().collect()) == sorted(before)
     assert scorer.progress().orderBy("run").collect() == progress
 
+    # A new checkpoint reads everything again, here with another model, and its
+    # scores replace those of the old stream, also after a stop.
+    other = store.load_model_from_dir(spark, sf001, "genre_mlp_full")
+    for stopped in (False, True):
+        q, again = C.score_catalog_incremental(
+            spark, other, catalog, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt2", files_per_run=3
+        )
+        q.awaitTermination()
+        assert again.first_run == 3
+        newer = score_track_texts(texts.select("track_id", "text"), other)
+        assert again.scores().exceptAll(newer).count() == 0 and newer.exceptAll(again.scores()).count() == 0
+    model = other
+
     # A track added after its lines arrived scores as in full scoring.
     grown = catalog.union(spark.createDataFrame([(9,)], "track_id long"))
     got = C.CatalogScorer(spark, grown, f"{scratch}/state").scores().where("track_id = 9")
