@@ -1,8 +1,9 @@
 """Quality rules as a short-circuit cascade, in DataFrame functions only.
 
-Counts over a whole text come first. The rules on them are then ordered by how
-many documents each rejects per unit of cost, both measured on a sample, and a
-document is tested only until a rule rejects it.
+Every text gets a few basic counts. Whatever else a rule needs, it works out
+itself, so that only texts that get as far as this rule pay for it. The rules are
+ordered by how many documents each rejects per unit of cost. A sample tells what
+each costs and which documents it rejects.
 """
 
 from __future__ import annotations
@@ -83,30 +84,72 @@ def counts(text: Column) -> Column:
 Rule = Callable[[Column, Column], Column]
 
 
-def distinct_lines(text: Column) -> Column:
-    return F.greatest(F.lit(1), F.size(F.array_distinct(F.split(text, "\n"))))
+def repeats_lines(text: Column, c: Column) -> Column:
+    distinct = F.greatest(F.lit(1), F.size(F.array_distinct(F.split(text, "\n"))))
+    return (c["n_dup_lines"] > 2) & (c["n_dup_lines"] > 0.4 * (c["n_dup_lines"] + distinct))
+
+
+def has_lines(text: Column, pattern: str, share: float) -> Column:
+    """Whether more than this share of the lines that hold a word match a pattern."""
+    lines = F.regexp_count(text, F.lit(r"(?m)^[^\n]*?[^\x20\x09-\x0D]"))
+    return F.regexp_count(text, F.lit(pattern)) > share * lines
+
+
+def has_dominant_word(text: Column, share: float) -> Column:
+    """Whether one word makes up more than this share of all. In sorted order,
+    two equal words then lie that far apart."""
+
+    def far_apart(words: Column) -> Column:
+        gap = F.floor(share * F.size(words)).cast("int")
+        return F.exists(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i) == F.get(words, i + gap))
+
+    return let(F.sort_array(F.transform(words_of(text), lambda word: F.xxhash64(word))), far_apart)
 
 
 RULES: dict[str, Rule] = {
     "word length": lambda text, c: ~c["word_chars"].between(2 * c["n_words"], 20 * c["n_words"]),
     "symbols": lambda text, c: c["n_symbols"] > 0.3 * c["n_words"],
-    "repeated lines": lambda text, c: (c["n_dup_lines"] > 2) & (c["n_dup_lines"] > 0.4 * (c["n_dup_lines"] + distinct_lines(text))),
+    "repeated lines": repeats_lines,
     "capitals": lambda text, c: F.regexp_count(text, F.lit("[A-Z]")) > F.regexp_count(text, F.lit("[a-z]")),
+    # A match goes from a word's first letter to its end, so each word counts once.
+    "words without letters": lambda text, c: F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*+")) < 0.7 * c["n_words"],
+    "bullets": lambda text, c: has_lines(text, r"(?m)^[\x20\t]*+[-*\u2022]", 0.9),
+    "cut lines": lambda text, c: has_lines(text, r"(?m)(\.\.\.|\u2026)[\x20\t\r]*$", 0.3),
+    "dominant word": lambda text, c: has_dominant_word(text, 0.3),
 }
 
+def by_rejections_per_cost(costs: dict[str, float], rejected: dict[frozenset[str], int]) -> list[str]:
+    """The rules' names, most rejections per cost first. ``rejected`` counts
+    documents by the set of rules that reject them. A rule is judged by the
+    documents that those before it let pass."""
+    order, left = [], set(costs)
+    while left:
+        passed = {names: n for names, n in rejected.items() if names.isdisjoint(order)}
+        value = {name: sum(n for names, n in passed.items() if name in names) / costs[name] for name in left}
+        # Rules that reject nothing more come last, cheap ones first.
+        order.append(min(left, key=lambda name: (-value[name], costs[name], name)))
+        left.remove(order[-1])
+    return order
+
 
 def order_rules(rows: DataFrame, rules: dict[str, Rule], text: str, counts_: str) -> list[str]:
-    """The rules' names, by documents rejected per second on the given sample,
-    most first. The order changes how long a cascade takes, not its verdict."""
+    """The order for a cascade, measured on the given sample. It changes how
+    long the cascade takes, not its verdict."""
     rows = rows.persist()
-    rows.count()
-    value = {}
-    for name, rule in rules.items():
+    tests = {name: F.coalesce(rule(F.col(text), F.col(counts_)), F.lit(False)) for name, rule in rules.items()}
+    sets = rows.groupBy(F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()])).alias("names")).count()
+    rejected = {frozenset(row["names"]): row["count"] for row in sets.collect()}
+
+    def seconds(test: Column) -> float:
         start = time.perf_counter()
-        rejected = rows.agg(F.count_if(rule(F.col(text), F.col(counts_)))).first()[0]
-        value[name] = rejected / (time.perf_counter() - start)
+        rows.agg(F.count_if(test)).first()
+        return time.perf_counter() - start
+
+    # What any job takes isn't the rule's own cost.
+    idle = min(seconds(F.col(text).isNull()) for _ in range(3))
+    costs = {name: max(1e-3, min(seconds(test) for _ in range(2)) - idle) for name, test in tests.items()}
     rows.unpersist()
-    return sorted(rules, key=lambda name: -value[name])
+    return by_rejections_per_cost(costs, rejected)
 
 
 def passes(rules: list[Rule], text: Column, counts_: Column) -> Column:
@@ -119,7 +162,8 @@ def passes(rules: list[Rule], text: Column, counts_: Column) -> Column:
 
 
 def judge(documents: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text", sample_rows: int = 1000) -> DataFrame:
-    """Add the struct ``counts`` and ``kept`` to each row.
+    """Add the struct ``counts`` and ``kept`` to each row, in place of columns of
+    those names.
 
     A text fails outright with fewer than 50 words, or if more than half of
     them lie in repeated 3-word windows; null has no words. Any other must
@@ -128,7 +172,8 @@ def judge(documents: DataFrame, rules: dict[str, Rule] = RULES, text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     share = min(1.0, sample_rows / max(1, documents.count()))
     sample = documents.sample(share, seed=1).select(text.alias("text")).withColumn("counts", counts(F.col("text")))
-    order = order_rules(sample, rules, "text", "counts")
+    # Other texts never reach the cascade.
+    order = order_rules(sample.where(~base_failed(F.col("counts"))), rules, "text", "counts")
     cascade = passes([rules[name] for name in order], text, F.col("counts"))
     measured = documents.withColumn("counts", counts(text))
     return measured.withColumn("kept", F.when(base_failed(F.col("counts")), False).otherwise(cascade))

@@ -155,11 +155,39 @@ def test_rules_count_exactly(odd_rows, no_rows):
         windows = Counter(zip(words, words[1:], words[2:]))
         repeated = {k + d for k, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for d in range(3)}
         assert (found[i]["n_words"], found[i]["n_repeat_words"]) == (len(words), len(repeated))
+        assert found[i]["word_chars"] == sum(len(word.decode()) for word in words)
     assert found[10]["n_dup_lines"] == 1 and found[10]["n_symbols"] == 4
     assert not found[1]["kept"] and not found[9]["kept"]
     assert rules.judge(no_rows).count() == 0
 
 
+def test_each_rule_rejects_what_it_is_for(spark):
+    lines = [f"{prose(seed, 12)} end" for seed in range(20)]
+    texts = {
+        "fine": "\n".join(lines),
+        "word length": "\n".join(line.replace(" ", "") * 3 for line in lines) + " a" * 40,
+        "symbols": "\n".join(lines).replace(" ", " # "),
+        "repeated lines": "\n".join(lines[:3] * 7),
+        "capitals": "\n".join(lines).upper(),
+        "words without letters": "\n".join(lines) + "".join(f" {n}" for n in range(300)),
+        "bullets": "\n".join(f"  - {line}" for line in lines),
+        "cut lines": "\n".join(f"{line}... " for line in lines),
+        "dominant word": "\n".join(f"{line} {'so ' * 9}" for line in lines),
+    }
+    rows = spark.createDataFrame(texts.items(), "name string, text string").withColumn("counts", rules.counts(F.col("text")))
+    tests = [rule(F.col("text"), F.col("counts")).alias(name) for name, rule in rules.RULES.items()]
+    rejected = {name: {test for test, found in zip(rules.RULES, found) if found} for name, *found in rows.select("name", *tests).collect()}
+    assert not rejected.pop("fine") and rejected.keys() == rules.RULES.keys()
+    assert all(name in found for name, found in rejected.items())
+    assert rejected["bullets"] == {"bullets"} and rejected["cut lines"] == {"cut lines"}
+
+
+def test_rules_are_ordered_by_what_they_still_reject():
+    rejected = {frozenset(): 50, frozenset("ab"): 30, frozenset("b"): 1, frozenset("c"): 10}
+    # b rejects most, but next to nothing that a lets pass.
+    assert rules.by_rejections_per_cost({"a": 1.0, "b": 2.0, "c": 4.0, "d": 1.0}, rejected) == ["a", "c", "b", "d"]
+
+
 def test_ngram_base_scores(odd_rows, no_rows):
     found = by_id(ngrams.score_texts(odd_rows, F.col("doc_id") != 8))
     tokens = {i: [*(text or "").encode().lower().split(), b"\n"] for i, text, *_ in ODD}
