@@ -269,6 +269,35 @@ def test_without_labels_all_documents_are_kept(spark, odd_rows, scratch):
     assert corpus_pipeline.keep_good_quality(spark, odd_rows, scratch).count() == len(ODD)
 
 
+def test_stages_tell_documents_apart_that_share_or_lack_an_id(spark, scratch):
+    """Extra columns bear names that the stages use themselves."""
+    a, b, c = (" ".join(f"{letter}{n}" for n in random.Random(letter).sample(range(900), 60)) for letter in "abc")
+    given = [(1, a), (1, b), (None, a), (None, c), (None, c), (2, b), (3, c), (3, c), (4, None), (None, "")]
+    docs = spark.createDataFrame([(*row, "x", "y", "z") for row in given], "doc_id long, text string, key string, doc string, found string")
+    spark.createDataFrame([(7, b)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def left(stage, rows=docs):
+        kept = stage(spark, rows, scratch)
+        assert kept.columns == docs.columns
+        return sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=repr)
+
+    assert left(corpus_pipeline.keep_one_of_each_group) == sorted([(1, a), (1, b), (3, c), (4, None)], key=repr)
+    assert left(corpus_pipeline.drop_benchmark_passages) == sorted((row for row in given if row[1] != b), key=repr)
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_passages):
+        assert left(stage, docs.limit(0)) == []
+
+
+def test_stage_keeps_texts_of_a_clear_language(spark, scratch):
+    """Two made-up languages."""
+    draw = random.Random(5)
+    words = {name: ["".join(draw.choices(letters, k=6)) for _ in range(300)] for name, letters in (("x", "abcdefgh"), ("y", "mnopqrst"))}
+    rows = [(n, " ".join(draw.choices(words[name], k=80)), name, "f") for n in range(60) for name in "xy"]
+    odd = [(None, None, None, "f"), (None, "12 ½ !", "x", "f"), (500, "", None, "f")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, found string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)
+
+
 def test_language_margin_holds_in_long_texts():
     """Two made-up languages with many words of random letters."""
     draw = random.Random(4)
