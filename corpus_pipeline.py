@@ -26,24 +26,37 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.where(quality.quality_score("text", model) >= 0.7) if model.can_tell else docs
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document, all columns in the struct ``doc``, with its text and a key.
+
+    The key is made of id and text, so that it is the same in every run of a
+    task, and tells documents apart that have no id or share one. Keys sort by
+    id, missing ones last. Rows that repeat both id and text are one document.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", digest.alias("digest"))
+    return docs.select(key.alias("key"), "text", F.struct("*").alias("doc"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a clear language."""
     found = language.identify("text", language.train(docs, ~in_fold("doc_id", 4, 2)))
-    return docs.withColumn("_found", found).where(language.is_sure("_found")).drop("_found")
+    return docs.select(F.struct("*").alias("doc"), found.alias("found")).where(language.is_sure("found")).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near-duplicates, keep the document with the smallest id. Rows that
-    repeat both id and text are one document."""
-    groups = simhash.group_near_duplicates(docs, max_bits=4, words_per_shingle=4)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Of near-duplicates, keep the document with the smallest id."""
+    docs = keyed(docs)
+    groups = simhash.group_near_duplicates(docs, max_bits=4, words_per_shingle=4, id_col="key")
+    others = groups.where("key != component_id").select("key")
+    return docs.join(others, "key", "left_anti").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that share a window of 10 words with the benchmark."""
-    found = decontamination.find_passages(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where(F.size("hits") > 0).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    docs = keyed(docs)
+    found = decontamination.find_passages(docs, table(spark, tables_dir, "benchmark"), id_col="key")
+    return docs.join(found.where(F.size("hits") > 0).select("key"), "key", "left_anti").select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
