@@ -172,7 +172,12 @@ def connect(links: DataFrame) -> DataFrame:
     """(a, b): for each linked node the smallest node of its component, which
     itself is left out. Each round hangs the neighbours of a node under the
     smallest one, first the larger and then the smaller neighbours; rounds
-    are written to the checkpoint folder."""
+    are written to the checkpoint folder. So are the smallest neighbours, as
+    Spark splits the neighbours of one node over tasks only when the other side
+    of the join is a stored table."""
+
+    def smallest(rows: DataFrame, value: Column) -> DataFrame:
+        return rows.groupBy("a").agg(value.alias("m")).checkpoint()
 
     def state(rows: DataFrame) -> tuple:
         return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -182,9 +187,9 @@ def connect(links: DataFrame) -> DataFrame:
     before = state(links)
     while before[0]:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        least = smallest(both, F.least("a", F.min("b")))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        least = smallest(links, F.min("b"))
         smaller = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = smaller.unionAll(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
         after = state(links)
@@ -209,10 +214,9 @@ def group_near_duplicates(
     distinct = own.groupBy("a").agg(F.min("id").alias("least"))
     links = connect(link_fingerprints(distinct.select("a"), max_bits))
     placed = distinct.join(links, "a", "left").select("a", "least", F.coalesce("b", "a").alias("b"))
-    named = placed.join(placed.groupBy("b").agg(F.min("least").alias("component_id")), "b").select("a", "component_id")
-    # Spark splits the copies of a frequent text over tasks only when the other
-    # side of the join is a stored table.
-    named = named.checkpoint()
+    # Stored tables, so that Spark can split large groups and frequent texts.
+    names = placed.groupBy("b").agg(F.min("least").alias("component_id")).checkpoint()
+    named = placed.join(names, "b").select("a", "component_id").checkpoint()
     return own.join(named, "a").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("a"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -3,10 +3,12 @@ on small rows made up here: nulls, empty and long texts, repeats, no rows."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -89,8 +91,10 @@ def test_token_files_round_trip(spark, odd_rows, no_rows):
     rows = sorted(rows.collect(), key=lambda r: (r["id"], r["start"]))
     start = 0
     for row, (i, text, *_) in zip(rows, ODD, strict=True):
-        size = len(exact.encode(text or "", add_special_tokens=False).ids) + 1
+        ids = [*exact.encode(text or "", add_special_tokens=False).ids, 2]
+        size = len(ids)
         assert (row["id"], row["start"], row["n_tokens"]) == (i, start, size)
+        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += size
     assert token_files.read_checksums(token_files.write_tokens(no_rows, path, folder, 2), folder).count() == 0
 
@@ -110,6 +114,32 @@ def test_simhash_groups_equal_all_pairs(spark, odd_rows, no_rows):
     assert simhash.group_near_duplicates(no_rows).count() == 0
 
 
+def test_fingerprint_is_the_majority_of_shingle_bits():
+    text = "The one  two Three\nfour one two three four five Äh".encode()
+    words = text.lower().split()
+    hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]
+    bits = [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64)]
+    assert simhash.fingerprint(text) == sum(1 << bit for bit, is_set in enumerate(bits) if is_set)
+
+
+def test_links_between_buckets_equal_all_pairs(spark):
+    """A chain of fingerprints four bits apart, a star and lone ones."""
+    draw = random.Random(6)
+    chain = [draw.getrandbits(64)]
+    for _ in range(30):
+        chain.append(chain[-1] ^ sum(1 << bit for bit in draw.sample(range(64), 4)))
+    hub = draw.getrandbits(64)
+    star = [hub ^ sum(1 << bit for bit in draw.sample(range(64), 3)) for _ in range(200)]
+    values = np.unique(np.array([*chain, hub, *star, *(draw.getrandbits(64) for _ in range(50))], np.uint64))
+    a, b = np.nonzero(np.bitwise_count(values[:, None] ^ values[None, :]) <= 4)
+    exact = simhash.components(len(values), a, b)
+    signed = values.view(np.int64).tolist()
+    rows = spark.createDataFrame([(v,) for v in signed], "a long").repartition(5)
+    found = {r["a"]: r["b"] for r in simhash.connect(simhash.link_fingerprints(rows, 4)).collect()}
+    groups = lambda label: {frozenset(v for v, own in zip(signed, label) if own == one) for one in set(label)}
+    assert groups([found.get(v, v) for v in signed]) == groups(exact.tolist())
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(1, "http://a", "<p>é"), (2, None, "<p>é"), (3, "http://c\n", None), (4, "d", ""), (5, "e", "x" * 3_000_000)], "page_id long, url string, html string")
     folder = work_dir(spark, "test")
@@ -118,6 +148,9 @@ def test_archives_round_trip(spark):
     assert [(i, found[i]["record_type"], found[i]["refers_to"]) for i in sorted(found)] == [
         (1, "revisit", 2), (2, "response", None), (3, "revisit", 4), (4, "response", None), (5, "response", None)]
     assert [found[i]["payload_bytes"] for i in sorted(found)] == [5, 5, 0, 0, 3_000_000]
+    contents = {1: "<p>é", 2: "<p>é", 3: "", 4: "", 5: "x" * 3_000_000}
+    assert {i: r["payload_digest"] for i, r in found.items()} == {
+        i: base64.b32encode(hashlib.sha1(content.encode()).digest()).decode() for i, content in contents.items()}
     place = places.where("page_id = 2").first()
     headers, payload = warc.read_record(folder, place["file"], place["frame"], place["offset"])
     assert headers["X-Page-ID"] == "2" and payload.decode() == "<p>é"
