@@ -100,21 +100,38 @@ def has_dominant_word(text: Column, share: float) -> Column:
     two equal words then lie that far apart."""
 
     def far_apart(words: Column) -> Column:
-        gap = F.floor(share * F.size(words)).cast("int")
-        return F.exists(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i) == F.get(words, i + gap))
+        last, gap = F.greatest(F.lit(0), F.size(words) - 1), F.floor(share * F.size(words)).cast("int")
+        half = F.greatest(F.lit(1), F.floor(gap / 2).cast("int"))
+
+        def equal(step: Column, distance: Column) -> Column:
+            return F.exists(F.sequence(F.lit(0), last, step), lambda i: F.get(words, i) == F.get(words, i + distance))
+
+        # Every half gap is looked at first, which rules out most texts.
+        return ((gap < 2) | equal(half, half)) & equal(F.lit(1), gap)
 
     return let(F.sort_array(F.transform(words_of(text), lambda word: F.xxhash64(word))), far_apart)
 
 
+def n_of(text: Column, letters: str) -> Column:
+    """How many characters of a class, such as ``A-Z``, a text has."""
+    return F.length(F.regexp_replace(text, f"[^{letters}]++", ""))
+
+
+def has_cut_lines(text: Column, share: float) -> Column:
+    """Whether more than this share of the lines end with an ellipsis."""
+    some = text.contains("...") | text.contains("\u2026")
+    return some & has_lines(text, r"(?m)(\.\.\.|\u2026)[\x20\t\r]*$", share)
+
+
 RULES: dict[str, Rule] = {
     "word length": lambda text, c: ~c["word_chars"].between(2 * c["n_words"], 20 * c["n_words"]),
     "symbols": lambda text, c: c["n_symbols"] > 0.3 * c["n_words"],
     "repeated lines": repeats_lines,
-    "capitals": lambda text, c: F.regexp_count(text, F.lit("[A-Z]")) > F.regexp_count(text, F.lit("[a-z]")),
+    "capitals": lambda text, c: n_of(text, "A-Z") > n_of(text, "a-z"),
     # A match goes from a word's first letter to its end, so each word counts once.
     "words without letters": lambda text, c: F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*+")) < 0.7 * c["n_words"],
     "bullets": lambda text, c: has_lines(text, r"(?m)^[\x20\t]*+[-*\u2022]", 0.9),
-    "cut lines": lambda text, c: has_lines(text, r"(?m)(\.\.\.|\u2026)[\x20\t\r]*$", 0.3),
+    "cut lines": lambda text, c: has_cut_lines(text, 0.3),
     "dominant word": lambda text, c: has_dominant_word(text, 0.3),
 }
 

@@ -215,6 +215,15 @@ def test_each_rule_rejects_what_it_is_for(spark):
     assert rejected["bullets"] == {"bullets"} and rejected["cut lines"] == {"cut lines"}
 
 
+def test_dominant_words_are_counted_exactly(spark):
+    draw = random.Random(7)
+    texts = [" ".join(["so"] * draw.randint(0, size // 2) + [f"w{draw.randrange(9)}" for _ in range(size)]) for size in range(120)]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, found in rows.select("text", rules.has_dominant_word(F.col("text"), 0.3)).collect():
+        words = text.split()
+        assert bool(found) == any(n > int(0.3 * len(words)) for n in Counter(words).values())
+
+
 def test_rules_are_ordered_by_what_they_still_reject():
     rejected = {frozenset(): 50, frozenset("ab"): 30, frozenset("b"): 1, frozenset("c"): 10}
     # b rejects most, but next to nothing that a lets pass.
