@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
+import pyarrow as pa
 
 from genrecast.plans.catalog import assemble_track_text, score_track_texts
 from genrecast.sources import models as store
@@ -120,3 +122,16 @@ def test_late_requests_are_answered_once(spark, scratch, sf001):
         _write_file(spark, rows, S.REQUEST_SCHEMA, scratch, f"f{i}", 1_700_000_000 + i)
         S.score_request_stream(spark, model, f"{scratch}/src", out, ckpt).awaitTermination()
     assert sorted(r["request_id"] for r in S.read_responses(spark, out).collect()) == [1, 2, 3]
+
+
+def test_first_delivery_of_each_request_in_many_batches():
+    """Made-up deliveries, cut into batches of seven rows."""
+    draw = random.Random(1)
+    rows = [(draw.randrange(90), draw.randrange(20), draw.choice([None, "a", "b"])) for _ in range(500)]
+    columns = ["request_id", "received_at", "has_body", "body"]
+    table = pa.table(dict(zip(columns, map(list, zip(*((i, at, body is not None, body) for i, at, body in rows))))))
+    found = [tuple(r[c] for c in columns) for b in S._earliest(iter(table.to_batches(max_chunksize=7))) for r in b.to_pylist()]
+    exact = {}
+    for i, at, body in rows:
+        exact[i] = min(exact.get(i, (99,)), (at, body is not None, body or ""))
+    assert {i: (at, has, body or "") for i, at, has, body in found} == exact and len(found) == len(exact)
