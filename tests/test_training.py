@@ -3,12 +3,16 @@ loss, probabilities and held-out accuracy against the majority class."""
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from genrecast.operators import scoring
-from genrecast.operators.training import train_genre_model
+from genrecast.operators.training import fit_mlp, pack_rows, train_genre_model
 from genrecast.plans import training
 from genrecast.plans.corpus import corpus_quarantine, usable_features
 from genrecast.sources.corpus import CORPUS_TEXT_COLUMNS, NULL_MARKER
@@ -115,3 +119,43 @@ def test_passage_classifier_is_saved_with_its_settings(spark, sf0001, scratch):
     assert found.select("song_id").distinct().count() == usable.select("song_id").distinct().count()
     saved, like = load_model(spark, scratch), training.saved_model(spark, sf0001)
     assert (saved.layers, saved.labels, saved.seed) == (like.layers, like.labels, like.seed)
+
+
+def _songs_in_numbers(spark, rows: int, width: int):
+    """Random features, made up for the test, with labels that they explain."""
+    draw = np.random.default_rng(5)
+    found = []
+    for i in range(rows):
+        label = i % 3
+        indices = sorted({label, *draw.integers(3, width, 12).tolist()})
+        found.append((Vectors.sparse(width, indices, [1.0 + i % 2] * len(indices)), indices, [1.0 + i % 2] * len(indices), label))
+    return spark.createDataFrame(found, ["features", "indices", "values", "label"])
+
+
+def test_training_takes_the_steps_of_spark_ml(spark):
+    rows = _songs_in_numbers(spark, 512, 60).coalesce(1).persist()
+    theirs = MultilayerPerceptronClassifier(layers=[60, 7, 5, 3], maxIter=12, seed=9).fit(rows)
+    weights, losses = fit_mlp(rows, (60, 7, 5, 3), max_iter=12, seed=9)
+    assert np.allclose(losses, theirs.summary().objectiveHistory, rtol=1e-3)
+    assert np.allclose(weights, theirs.weights.toArray(), atol=0.05)
+    # The vector is only needed where there are no indices and values.
+    again, _ = fit_mlp(rows.drop("features"), (60, 7, 5, 3), max_iter=12, seed=9)
+    assert np.allclose(again, weights, atol=1e-3)
+    rows.unpersist()
+
+
+def test_training_rows_stay_sparse(spark):
+    rows = _songs_in_numbers(spark, 4000, 50_000)
+    packed = pack_rows(rows, 50_000, 3, 128, "features", "label").map(lambda r: (r[0], len(pickle.dumps(r[1])))).collect()
+    assert sum(n for n, _ in packed) == 4000
+    # As dense vectors they would take 400,000 bytes each.
+    assert sum(size for _, size in packed) < 1000 * 4000
+
+
+def test_training_refuses_rows_that_no_network_can_learn(spark):
+    rows = _songs_in_numbers(spark, 20, 60)
+    for bad in (rows.withColumn("label", F.lit(-1)), rows.withColumn("label", F.lit(3)), rows.withColumn("label", F.lit(None).cast("int"))):
+        with pytest.raises(Exception, match="label"):
+            fit_mlp(bad, (60, 5, 3), max_iter=2)
+    with pytest.raises(ValueError, match="no rows"):
+        fit_mlp(rows.where("label > 5"), (60, 5, 3), max_iter=2)
