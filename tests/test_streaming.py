@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -135,3 +136,16 @@ def test_first_delivery_of_each_request_in_many_batches():
     for i, at, body in rows:
         exact[i] = min(exact.get(i, (99,)), (at, body is not None, body or ""))
     assert {i: (at, has, body or "") for i, at, has, body in found} == exact and len(found) == len(exact)
+
+
+def test_state_of_a_small_catalog_has_few_partitions(spark, scratch, sf001):
+    model = store.load_model_from_dir(spark, sf001, "genre_mlp_small")
+    # A lyric line made up for the test.
+    _write_file(spark, [(1, 1, "night rivers", None, T0)], C.LINE_SCHEMA, scratch, "run0", 1_700_000_000)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    catalog = spark.createDataFrame([(1,)], "track_id long")
+    q, scorer = C.score_catalog_incremental(spark, model, catalog, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt")
+    q.awaitTermination()
+    assert scorer.scores().count() == 1
+    assert len([p for p in Path(f"{scratch}/ckpt/state/0").iterdir() if p.name.isdigit()]) == C.MIN_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
