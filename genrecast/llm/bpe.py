@@ -46,7 +46,8 @@ class MergeTransducer:
         self.extendable = {token[:n] for token in ranks for n in range(1, len(token))}
         self.longest = max(map(len, ranks))
         self.halves = functools.lru_cache(None)(self._halves)
-        self.fits = functools.lru_cache(REMEMBERED)(self._fits)
+        # Answers of _fits, by both tokens in one number.
+        self.known_fits: dict[int, bool] = {}
         self._restart()
 
     def _restart(self) -> None:
@@ -54,8 +55,9 @@ class MergeTransducer:
         # last token of each of their prefixes that still matters.
         self.states: list[tuple[int, bytes, tuple[int, ...]]] = [(-1, b"", ())]
         # What follows from it: where each of those last tokens begins, and where
-        # a token may have begun that goes on.
-        self.places: list[tuple[tuple[int, ...], list[int]]] = [((), [0])]
+        # a token may have begun that goes on. Most states share these with others.
+        self.places: list[tuple[tuple[int, ...], tuple[int, ...]]] = [((), (0,))]
+        self.shared = {self.places[0]: self.places[0]}
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
@@ -82,7 +84,7 @@ class MergeTransducer:
         # Both halves are made on their own before they merge.
         for cut in range(1, len(word)):
             halves = self.ranks.get(word[:cut]), self.ranks.get(word[cut:])
-            if None not in halves and max(self._made(half) for half in halves) < token and self.fits(*halves, token):
+            if None not in halves and max(self._made(half) for half in halves) < token and self._fits(*halves, token):
                 return halves
         return None
 
@@ -113,6 +115,16 @@ class MergeTransducer:
             else:
                 until, right = right + 1, self.halves(right)[0]
 
+    def fits(self, left: int, right: int) -> bool:
+        """Whether two tokens stay as they are when they meet."""
+        pair = (left + 1) << 32 | right
+        found = self.known_fits.get(pair)
+        if found is None:
+            if len(self.known_fits) >= REMEMBERED:
+                self.known_fits.clear()
+            found = self.known_fits[pair] = self._fits(left, right)
+        return found
+
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         before, open_bytes, last = self.states[state]
         begins, starts = self.places[state]
@@ -151,7 +163,8 @@ class MergeTransducer:
         number = self.numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
-            self.places.append((tuple(kept_begins), [start - settled for start in starts]))
+            places = tuple(kept_begins), tuple([start - settled for start in starts])
+            self.places.append(self.shared.setdefault(places, places))
         self.steps[state << 8 | byte] = number, emitted
         return number, emitted
 

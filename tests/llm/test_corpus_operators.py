@@ -74,6 +74,15 @@ def test_bpe_equals_tiktoken_and_decodes(odd_rows, no_rows):
     assert bpe.tokenize(no_rows, path).count() == 0
 
 
+def test_bpe_states_share_what_they_have_in_common():
+    own = bpe.MergeTransducer(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    draw = random.Random(4)
+    for _ in range(3000):
+        word = "".join(draw.choices("aabcdeinorst", k=8)).encode()
+        assert own.encode(word) == own.merge(word)
+    assert len({id(places) for places in own.places}) < len(own.places) / 4
+
+
 def test_utf8_stream_survives_any_cut():
     content = "aé漢🙂".encode()
     stream = bpe.Utf8Stream()
